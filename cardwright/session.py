@@ -32,16 +32,16 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def work_root(spark: SparkSession) -> str:
+def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and written intermediate tables.
 
-    Taken from ``spark.checkpoint.dir``; the cluster names it.  Jobs that cut
-    lineage or keep streaming state fail loudly when it is missing instead of
-    falling back to a machine-local folder.
+    Taken from ``spark.checkpoint.dir``, which the cluster names.  Jobs that
+    cut lineage or keep streaming state fail loudly when it is missing instead
+    of falling back to a machine-local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
