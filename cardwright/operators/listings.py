@@ -122,23 +122,37 @@ STATE_COLUMNS = ["recommended_price", "condition_recommended", "approved", "appr
                  "condition_approved", "approved_by", "approved_at", "decisions"]
 
 
-def decision_state(approvals: DataFrame) -> DataFrame:
-    """Per stripped item id: the fold of its decisions in (decided_at, approval_id) order."""
-    decisions = approvals.dropDuplicates(["approval_id"]).withColumn("key", ustrip(F.col("item_id")))
+def strip_key(item_id: Column) -> Column:
+    """Join key between decisions and items: the id stripped of Unicode white space."""
+    return ustrip(item_id)
+
+
+def decision_state_agg(decisions: DataFrame) -> DataFrame:
+    """Per stripped item id: the fold of its (unique) decisions in (decided_at, approval_id) order.
+
+    Only maxima and a count are kept, so the same aggregation runs in batch
+    and as streaming state.
+    """
+    keyed = decisions.withColumn("key", strip_key(F.col("item_id")))
     order = [F.col("decided_at"), F.col("approval_id")]
 
     def last_where(cond: Column, *values: str) -> Column:
         return F.max(F.when(cond, F.struct(*order, *[F.col(v) for v in values])))
 
     decisive = F.col("status").isin(*DECISIVE_STATUSES)
-    return decisions.groupBy("key").agg(
+    return keyed.groupBy("key").agg(
         last_where(F.col("recommended_price").isNotNull(), "recommended_price").alias("rp"),
         last_where(F.col("condition_recommended").isNotNull(), "condition_recommended").alias("cr"),
         last_where(decisive, "status", "approved_price", "condition_approved", "approved_by").alias("ap"),
-        F.count_distinct("approval_id").alias("decisions"),
+        F.count(F.lit(1)).alias("decisions"),
     )
 
 
+def decision_state(approvals: DataFrame) -> DataFrame:
+    """Batch fold of the decision feed; rows repeating an approval id count once."""
+    return decision_state_agg(approvals.dropDuplicates(["approval_id"]))
+
+
 def state_columns() -> list[Column]:
     approved = F.coalesce(F.col("ap.status") == "approved", F.lit(False))
     return [
@@ -155,7 +169,7 @@ def state_columns() -> list[Column]:
 
 def apply_price_approvals(inventory: DataFrame, approvals: DataFrame) -> DataFrame:
     """Listing price and approval state per inventory item."""
-    keyed = inventory.select("item_id", ustrip(F.col("item_id")).alias("key"))
+    keyed = inventory.select("item_id", strip_key(F.col("item_id")).alias("key"))
     joined = keyed.join(decision_state(approvals), "key", "left")
     return joined.select("item_id", *state_columns())
 

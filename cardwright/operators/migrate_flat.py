@@ -213,3 +213,20 @@ def migrate_flat_batches(flat: DataFrame, insert_sets: DataFrame, position_terms
         ).alias("pipeline"),
     )
     return df.select(*KEY, item_id.alias("item_id"), F.to_json(F.to_variant_object(record)).alias("record"))
+
+
+def early_confidence_value() -> Column:
+    """``pipeline.confidence`` of an early record, only when pipeline is an object."""
+    pipeline = field("pipeline")
+    return F.when(J.is_object(pipeline), J.get(F.col("doc"), "pipeline", "confidence"))
+
+
+def normalize_confidence_labels(records: DataFrame) -> DataFrame:
+    """Confidence label of every flat and early record, with the raw value as JSON text."""
+    picked = records.where(
+        (F.col("status") == "ok") & F.col("generation").isin(*FLAT_GENERATIONS, "early")
+    )
+    is_flat = F.col("generation").isin(*FLAT_GENERATIONS)
+    value = F.when(is_flat, flat_confidence_value()).otherwise(early_confidence_value())
+    label = F.when(is_flat, flat_confidence()).otherwise(early_confidence(early_confidence_value()))
+    return picked.select(*KEY, F.to_json(value).alias("raw"), label.alias("confidence"))

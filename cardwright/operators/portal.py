@@ -66,17 +66,15 @@ def first_invalid_inventory_id(inventory: DataFrame) -> DataFrame:
         .when(F.col("first_dup").isNotNull(), F.struct(F.lit("duplicate_id").alias("kind"), F.col("first_dup").alias("id")))
     )
     chosen = stats.select("nulls", target.alias("t")).where(F.col("t").isNotNull())
-    # One row at most: a broadcast of it is bounded by construction.
-    before = per_id.crossJoin(F.broadcast(chosen)).groupBy("t", "nulls").agg(
-        F.sum(F.when(F.col("item_id") < F.col("t.id"), F.col("n")).otherwise(0)).alias("smaller")
-    )
+    target_id = chosen.select("t.id").scalar()
+    smaller = per_id.where(F.col("item_id") < target_id).agg(F.coalesce(F.sum("n"), F.lit(0))).scalar()
     index = (
         F.when(F.col("t.kind") == "empty", F.lit(None))
         .when(F.col("t.id").isNull(), F.lit(0))
-        .when(F.col("t.kind") == "duplicate_id", F.col("nulls") + F.col("smaller") + 1)
-        .otherwise(F.col("nulls") + F.col("smaller"))
+        .when(F.col("t.kind") == "duplicate_id", F.col("nulls") + smaller + 1)
+        .otherwise(F.col("nulls") + smaller)
     )
-    return before.select(F.col("t.kind").alias("kind"), F.col("t.id").alias("item_id"),
+    return chosen.select(F.col("t.kind").alias("kind"), F.col("t.id").alias("item_id"),
                          index.cast("bigint").alias("index"))
 
 
@@ -106,9 +104,8 @@ def publish_portal_payload(inventory: DataFrame) -> DataFrame:
     found = gate.collect()
     if found:
         raise ValueError(f"inventory id gate failed: {found[0].asDict()}")
-    version = compute_source_version(inventory)
-    items = project_portal_items(inventory).crossJoin(F.broadcast(version))
-    return items.orderBy("item_id")
+    version = compute_source_version(inventory).scalar()
+    return project_portal_items(inventory).withColumn("source_version", version).orderBy("item_id")
 
 
 def write_publish_payload(items: DataFrame, root: str, preview: Callable[[dict], None] | None = None,

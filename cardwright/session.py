@@ -7,6 +7,8 @@ never overrides cluster sizing that is already set.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 REQUIRED = {
@@ -33,15 +35,19 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and written intermediate tables.
+    """Shared folder for checkpoints, streaming state and written intermediate tables.
 
-    Taken from ``spark.checkpoint.dir``, which the cluster names.  Jobs that
-    cut lineage or keep streaming state fail loudly when it is missing instead
-    of falling back to a machine-local folder.
+    Taken from ``spark.checkpoint.dir``, which the cluster names.  Only a
+    single-machine session (master ``local``) with no setting gets a fresh
+    scratch folder; on a cluster a missing setting is an error rather than a
+    silent fall-back to a machine-local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
+        root = tempfile.mkdtemp(prefix="cardwright-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
