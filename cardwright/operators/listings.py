@@ -448,3 +448,79 @@ def template_feed_gate(inventory: DataFrame, requests: DataFrame, request: str,
     rows = template_feed_rows(inventory, requests, request, base)
     if not rows.where(F.col("pic_url") == "").isEmpty():
         raise ValueError(f"request {request!r} selects an item without a picture URL")
+
+
+# Unicode white space as a DuckDB (RE2) class: the characters a Unicode strip removes.
+_SQL_WS = r"[\t\n\x{0b}\x{0c}\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+# Reference SQL (DuckDB, tables registered as views) for request lists, id
+# checks, price state, pictures and item specifics.
+MISSING_REQUESTED_ITEMS_SQL = """
+SELECT DISTINCT request_name, item_id FROM requested_items
+WHERE item_id NOT IN (SELECT item_id FROM card_inventory WHERE item_id IS NOT NULL)
+"""
+
+SELECT_REQUESTED_ITEMS_SQL = """
+SELECT item_id, (rank() OVER (ORDER BY item_id))::INTEGER AS position FROM card_inventory
+WHERE item_id IN (SELECT item_id FROM requested_items WHERE request_name = 'golden-smoke')
+"""
+
+CHECK_LISTING_ITEM_IDS_SQL = f"""
+WITH s AS (SELECT nullif(regexp_replace(item_id, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g'), '') AS sid FROM card_inventory)
+SELECT 'missing' AS kind, NULL::VARCHAR AS item_id, 1::BIGINT AS records FROM s WHERE sid IS NULL
+UNION ALL
+SELECT 'duplicate', sid, count(*)::BIGINT FROM s WHERE sid IS NOT NULL GROUP BY sid HAVING count(*) >= 2
+"""
+
+APPLY_PRICE_APPROVALS_SQL = f"""
+WITH d AS (
+  SELECT *, regexp_replace(item_id, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g') AS key
+  FROM (SELECT *, row_number() OVER (PARTITION BY approval_id) AS k FROM price_approvals) WHERE k = 1),
+f AS (
+  SELECT key,
+    arg_max(recommended_price, (decided_at, approval_id)) FILTER (WHERE recommended_price IS NOT NULL) AS rp,
+    arg_max(condition_recommended, (decided_at, approval_id)) FILTER (WHERE condition_recommended IS NOT NULL) AS cr,
+    arg_max({{'s': status, 'p': approved_price, 'c': condition_approved, 'b': approved_by, 't': decided_at}},
+            (decided_at, approval_id)) FILTER (WHERE status IN ('approved', 'rejected', 'withdrawn')) AS ap,
+    count(*) AS n
+  FROM d GROUP BY key)
+SELECT i.item_id, f.rp AS recommended_price, coalesce(f.cr, 'Very Good') AS condition_recommended,
+       coalesce(f.ap.s = 'approved', false) AS approved,
+       CASE WHEN f.ap.s = 'approved' THEN f.ap.p END AS approved_price,
+       CASE WHEN f.ap.s = 'approved' THEN f.ap.c END AS condition_approved,
+       CASE WHEN f.ap.s = 'approved' THEN f.ap.b END AS approved_by,
+       CASE WHEN f.ap.s = 'approved' THEN f.ap.t END AS approved_at,
+       coalesce(f.n, 0)::BIGINT AS decisions
+FROM card_inventory i
+LEFT JOIN f ON f.key = regexp_replace(i.item_id, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g')
+"""
+
+BUILD_PICTURE_URLS_SQL = f"""
+SELECT item_id, list_transform(
+    list_filter([images.front.filename, images.back.filename], lambda n: n IS NOT NULL AND n <> ''),
+    lambda n: '{DEFAULT_IMAGE_BASE.rstrip("/")}/' || CASE
+        WHEN regexp_matches(regexp_extract(n, '([^/]*)$', 1), '^.+\\.[^.]*$')
+        THEN regexp_replace(regexp_extract(n, '([^/]*)$', 1), '\\.[^.]*$', '.webp')
+        ELSE regexp_extract(n, '([^/]*)$', 1) || '.webp' END) AS picture_urls
+FROM card_inventory
+"""
+
+MAP_ITEM_ASPECTS_SQL = f"""
+WITH a AS (
+  SELECT item_id, unnest([
+    {{'aspect': 'C:Sport', 'value': entity.sport}},
+    {{'aspect': 'C:Player/Athlete', 'value': subjects[1].name}},
+    {{'aspect': 'C:Team', 'value': subjects[1].team}},
+    {{'aspect': 'C:Manufacturer', 'value': card.manufacturer}},
+    {{'aspect': 'C:Set', 'value': card."set"}},
+    {{'aspect': 'C:Season', 'value': CAST(card.year AS VARCHAR)}},
+    {{'aspect': 'C:Year Manufactured', 'value': CAST(card.year AS VARCHAR)}},
+    {{'aspect': 'C:Card Number', 'value': card.card_number}},
+    {{'aspect': 'C:Language', 'value': card.language}},
+    {{'aspect': 'C:Autographed', 'value': CASE WHEN attributes.autograph THEN 'Yes' ELSE 'No' END}},
+    {{'aspect': 'C:Type', 'value': entity.entity_type}}]) AS x
+  FROM card_inventory
+  WHERE entity.sport IS NOT NULL AND regexp_replace(entity.sport, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g') <> '')
+SELECT item_id, x.aspect AS aspect, x.value AS value FROM a
+WHERE x.value IS NOT NULL AND regexp_replace(x.value, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g') <> ''
+"""

@@ -164,3 +164,17 @@ def write_inventory_json(inventory: DataFrame, root: str) -> str:
     """Documents sorted by id as JSON lines, committed only after a complete write."""
     docs = inventory_documents(inventory).orderBy("item_id").select(F.col("document").alias("value"))
     return snapshots.write_snapshot(docs, root, fmt="text")
+
+
+# Reference SQL (DuckDB, tables registered as views) for the projections.
+PRIMARY_SUBJECTS_SQL = """
+SELECT item_id, p.name AS name, p.team AS team
+FROM (SELECT item_id, list_filter(subjects, lambda s: s.type = 'player')[1] AS p FROM card_inventory)
+"""
+
+PROJECT_PORTAL_ITEMS_SQL = """
+SELECT item_id, p.name AS player_name, p.team AS team, card.year AS year, card.manufacturer AS manufacturer,
+       card."set" AS set_name, card.card_number AS card_number, attributes.classification AS classification,
+       NULL::VARCHAR AS image_front_url, NULL::VARCHAR AS image_back_url, NULL::BIGINT AS recommended_price_cents
+FROM (SELECT *, list_filter(subjects, lambda s: s.type = 'player')[1] AS p FROM card_inventory)
+"""

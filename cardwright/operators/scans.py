@@ -58,3 +58,30 @@ def scan_coverage_report(inventory: DataFrame, scans: DataFrame) -> DataFrame:
     return uncovered.groupBy("item_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("e.o", "e.side"))), lambda x: x["side"]).alias("missing")
     )
+
+
+# Reference SQL (DuckDB, tables registered as views) for pairing and coverage.
+PAIR_SCAN_IMAGES_SQL = """
+WITH s AS (
+  SELECT *, CASE WHEN contains(file_name, '.') THEN regexp_replace(file_name, '\\.[^.]*$', '') ELSE file_name END AS stem
+  FROM scan_images),
+t AS (
+  SELECT *, CASE WHEN suffix(stem, '_a') THEN 'front' WHEN suffix(stem, '_b') THEN 'back' END AS side,
+         stem[1:length(stem) - 2] AS item_stem FROM s)
+SELECT item_stem,
+       arg_max(file_name, (scanned_at, scan_id)) FILTER (WHERE side = 'front') AS front_file,
+       arg_max(scan_id, (scanned_at, scan_id)) FILTER (WHERE side = 'front') AS front_scan_id,
+       arg_max(file_name, (scanned_at, scan_id)) FILTER (WHERE side = 'back') AS back_file,
+       arg_max(scan_id, (scanned_at, scan_id)) FILTER (WHERE side = 'back') AS back_scan_id
+FROM t WHERE side IS NOT NULL GROUP BY item_stem
+"""
+
+SCAN_COVERAGE_REPORT_SQL = """
+WITH covered AS (SELECT DISTINCT file_name FROM scan_images WHERE byte_size > 0),
+e AS (
+  SELECT item_id, 0 AS o, 'front' AS side, images.front.filename AS f FROM card_inventory
+  UNION ALL SELECT item_id, 1, 'back', images.back.filename FROM card_inventory)
+SELECT item_id, list(side ORDER BY o) AS missing FROM e
+WHERE f IS NOT NULL AND f <> '' AND f NOT IN (SELECT file_name FROM covered)
+GROUP BY item_id
+"""

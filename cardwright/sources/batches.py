@@ -258,3 +258,29 @@ def approx_distinct_items_per_batch(records: DataFrame, lg_k: int = 14) -> DataF
     return sketches.select(
         "file_name", F.round(F.hll_sketch_estimate("sketch")).cast("double").alias("items")
     )
+
+
+# Reference SQL (DuckDB, tables registered as views) stating what the
+# counting jobs above return; the tests compare the jobs with it.
+BATCH_RECORD_COUNTS_SQL = """
+WITH p AS (SELECT file_name, record_no, count(*) AS n FROM raw_records GROUP BY file_name, record_no)
+SELECT file_name, 1::BIGINT AS files, count(record_no)::BIGINT AS records, sum(n)::BIGINT AS delivered_rows
+FROM p GROUP BY file_name
+UNION ALL
+SELECT NULL, count(DISTINCT file_name)::BIGINT, count(record_no)::BIGINT, sum(n)::BIGINT FROM p
+"""
+
+REDELIVERED_RECORDS_SQL = """
+SELECT file_name, record_no, count(*)::BIGINT AS copies,
+       (count(DISTINCT body) + max(CASE WHEN body IS NULL THEN 1 ELSE 0 END))::BIGINT AS distinct_bodies,
+       min(delivered_at) AS first_delivered_at, max(delivered_at) AS last_delivered_at,
+       (count(*) - count(DISTINCT {'e': extracted_at, 'd': delivered_at, 'b': body}))::BIGINT AS exact_copies
+FROM raw_records WHERE record_no IS NOT NULL
+GROUP BY file_name, record_no HAVING count(*) > 1
+"""
+
+DISCOVER_MERGEABLE_BATCHES_SQL = """
+SELECT file_name, (row_number() OVER (ORDER BY file_name))::INTEGER AS merge_order, records
+FROM (SELECT file_name, count(DISTINCT record_no)::BIGINT AS records FROM raw_records
+      WHERE regexp_full_match(file_name, 'batch[0-9]{4}\\.json') GROUP BY file_name)
+"""
