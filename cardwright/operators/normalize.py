@@ -6,6 +6,13 @@ re-classifies from the insert-set list and infers a single player's position,
 in that order, keeping every other key as delivered.  Records are rewritten as
 ``map<string,variant>`` objects, so nothing leaves the JVM.
 
+Plan shape: every rewrite reads the previous version of the record exactly
+once (one ``aggregate`` pass over the entries for the renames, one
+``transform_values`` for the card, attribute and subject fixes), and every
+value that crosses keys (classification, subset, sport, OCR text) is read from
+the parsed document itself.  The expression tree therefore grows linearly with
+the number of rules, and filters pushed below the rewrite stay small.
+
 ``reclassify_inventory`` and ``infer_inventory_positions`` apply the same two
 rules to the typed inventory table.
 """
@@ -23,7 +30,7 @@ KEY = ["file_name", "record_no"]
 RAW_FILE_MARK = "_raw"
 DEFAULT_LANGUAGE = "English"
 
-# Old section names and their canonical replacements.
+# Old names and their canonical replacements: record sections, OCR fields, pipeline fields.
 SECTION_RENAMES = [("descriptive_metadata", "card"), ("text", "ocr"), ("provenance", "pipeline")]
 OCR_RENAMES = [("ocr_front", "front"), ("ocr_back", "back")]
 PIPELINE_RENAMES = [("source_batch", "batch"), ("generated_by", "extractor")]
@@ -39,58 +46,66 @@ def normalizable_records(records: DataFrame) -> DataFrame:
     return raw_file_records(records).where(F.col("generation").isin("old_keys", "canonical"))
 
 
-def _rename(m: Column, old: str, new: str) -> Column:
-    """The old key replaces the new one when present, even when its value is null."""
-    moved = J.set_keys(m, {new: m[old]}, drop=(old,))
-    return F.when(F.map_contains_key(m, old), moved).otherwise(m)
-
-
 def _empty_object() -> Column:
     return F.create_map().cast(J.OBJECT)
 
 
-def _step(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """One rewrite step as its own projection, so later steps reference a column.
+def _put(acc: Column, key: Column, value: Column) -> Column:
+    """``acc`` with ``key`` set to ``value`` (replacing an existing entry)."""
+    return F.map_concat(F.map_filter(acc, lambda k, _v: k != key), F.create_map(key, value))
 
-    Each rename reads the map several times; chaining them as nested
-    expressions would grow the expression tree exponentially.
-    """
-    return df.withColumn(name, value)
 
+def renamed_object(m: Column, renames: list[tuple[str, str]], drop: tuple[str, ...] = ()) -> Column:
+    """map<string,variant> with keys renamed; an old key present wins over its new name.
 
-def with_renamed(df: DataFrame, doc: str = "doc", out: str = "__m") -> DataFrame:
-    """``df`` plus ``out``: the record as map<string,variant> with old names renamed and notes rebuilt."""
-    df = _step(df, out, J.as_object(F.col(doc)))
-    for old, new in SECTION_RENAMES:
-        df = _step(df, out, _rename(F.col(out), old, new))
-    df = _step(df, out, F.map_filter(F.col(out), lambda k, _v: k != "operations"))
-
-    df = _step(df, "__ocr", J.as_object(F.col(out)["ocr"]))
-    for old, new in OCR_RENAMES:
-        df = _step(df, "__ocr", _rename(F.col("__ocr"), old, new))
-    catalog = J.optional_string(F.col("__ocr")["catalog_notes"])
-    empty = F.array().cast("array<string>")
-    notes = F.when(catalog.isNotNull(), F.array(catalog)).otherwise(empty)
-    df = _step(df, "__notes", F.coalesce(F.when(F.col("__ocr").isNotNull(), notes), empty))
-    df = _step(df, "__ocr", F.map_filter(F.col("__ocr"), lambda k, _v: k != "catalog_notes"))
-
-    df = _step(df, "__pipeline", J.as_object(F.col(out)["pipeline"]))
-    for old, new in PIPELINE_RENAMES:
-        df = _step(df, "__pipeline", _rename(F.col("__pipeline"), old, new))
-    df = _step(df, "__pipeline", F.map_filter(F.col("__pipeline"), lambda k, _v: k != "generated_at"))
-
-    m = J.set_keys(F.col(out), {"notes": J.object_of(F.col("__notes"))})
-    df = _step(df, out, m)
-    ocr_set = J.set_keys(F.col(out), {"ocr": J.object_of(F.col("__ocr"))})
-    df = _step(df, out, F.when(F.col("__ocr").isNotNull(), ocr_set).otherwise(F.col(out)))
-    pipe_set = J.set_keys(F.col(out), {"pipeline": J.object_of(F.col("__pipeline"))})
-    df = _step(df, out, F.when(F.col("__pipeline").isNotNull(), pipe_set).otherwise(F.col(out)))
-    return df.drop("__ocr", "__notes", "__pipeline")
+    One pass over the entries, reading ``m`` once.
+    """
+    olds = [o for o, _ in renames]
+    news = [n for _, n in renames]
+
+    def target(k: Column) -> Column:
+        out = k
+        for old, new in reversed(renames):
+            out = F.when(k == old, F.lit(new)).otherwise(out)
+        return out
+
+    def step(acc: Column, e: Column) -> Column:
+        k, v = e["key"], e["value"]
+        keep_existing = F.map_contains_key(acc, k)
+        out = F.when(k.isin(*olds), _put(acc, target(k), v))
+        out = out.when(k.isin(*news) & keep_existing, acc)
+        if drop:
+            out = out.when(k.isin(*drop), acc)
+        return out.otherwise(F.map_concat(acc, F.create_map(k, v)))
+
+    return F.aggregate(F.map_entries(m), _empty_object(), step)
+
+
+def renamed_record(doc: Column) -> Column:
+    """The record as map<string,variant> with old names renamed and notes rebuilt from the catalogue notes."""
+    def finish(acc: Column) -> Column:
+        ocr = J.as_object(acc["ocr"])
+        catalog = J.optional_string(ocr["catalog_notes"])
+        empty = F.array().cast("array<string>")
+        notes = F.when(ocr.isNotNull() & catalog.isNotNull(), F.array(catalog)).otherwise(empty)
+
+        def fix(k: Column, v: Column) -> Column:
+            inner_ocr = renamed_object(J.as_object(v), OCR_RENAMES, ("catalog_notes",))
+            inner_pipeline = renamed_object(J.as_object(v), PIPELINE_RENAMES, ("generated_at",))
+            return (
+                F.when((k == "ocr") & J.is_object(v), J.object_of(inner_ocr))
+                .when((k == "pipeline") & J.is_object(v), J.object_of(inner_pipeline))
+                .otherwise(v)
+            )
+
+        return _put(F.transform_values(acc, fix), F.lit("notes"), J.object_of(notes))
+
+    top = renamed_object(J.as_object(doc), SECTION_RENAMES, ("operations",))
+    return F.aggregate(F.array(F.lit(1)), top, lambda acc, _x: acc, finish)
 
 
 def rename_old_key_names(raw_records: DataFrame) -> DataFrame:
-    df = with_renamed(raw_records)
-    return df.select(*KEY, F.to_json(J.object_of(F.col("__m"))).alias("record"))
+    return raw_records.select(*KEY, F.to_json(J.object_of(renamed_record(F.col("doc")))).alias("record"))
 
 
 # Structure checks, in the order they are reported.
@@ -105,11 +120,19 @@ def _renamed_section(doc: Column, name: str) -> Column:
     return J.get(doc, name)
 
 
+def _renamed_field(section: Column, renames: list[tuple[str, str]], name: str) -> Column:
+    """A field of a renamed section (an old field name wins when present)."""
+    for old, new in renames:
+        if new == name:
+            return F.when(J.get(section, old).isNotNull(), J.get(section, old)).otherwise(J.get(section, name))
+    return J.get(section, name)
+
+
 def structure_problem(doc: Column) -> tuple[Column, Column]:
     """(problem_key, expected) of the first failing structure check; nulls when none fails.
 
     Evaluated on the parsed record directly, so the filter on it sits below
-    the rewrite projections instead of being expanded through them.
+    the rewrite instead of being expanded through it.
     """
     key = F.lit(None).cast("string")
     expected = F.lit(None).cast("string")
@@ -139,52 +162,44 @@ def _text_of(v: Column) -> Column:
     return F.when(J.is_string(v), J.as_string(v)).otherwise(F.to_json(v))
 
 
-def with_card_defaults(df: DataFrame, out: str = "__m") -> DataFrame:
-    """Card with language and copyright defaults and a Base card's title cleared."""
-    m = F.col(out)
-    df = _step(df, "__card", J.as_object(m["card"]))
-    card = F.col("__card")
-    classification = J.as_string(J.as_object(m["attributes"])["classification"])
-    df = _step(df, "__card", F.when(F.map_contains_key(card, "language"), card).otherwise(
-        J.set_keys(card, {"language": J.variant_of(F.lit(DEFAULT_LANGUAGE))})))
-    df = _step(df, "__card", F.when(F.map_contains_key(card, "copyright"), card).otherwise(
-        J.set_keys(card, {"copyright": F.lit(None).cast("variant")})))
-    df = _step(df, "__card", F.when(
-        F.coalesce(classification == "Base", F.lit(False)),
-        J.set_keys(card, {"title": F.lit(None).cast("variant")}),
-    ).otherwise(card))
-    df = _step(df, out, J.set_keys(m, {"card": J.object_of(F.col("__card"))}))
-    return df.drop("__card")
+def _classification(doc: Column) -> Column:
+    return J.as_string(J.get(doc, "attributes", "classification"))
 
 
-def apply_card_defaults(raw_records: DataFrame) -> DataFrame:
-    doc = F.col("doc")
-    usable = J.is_object(_renamed_section(doc, "card")) & J.is_object(_renamed_section(doc, "attributes"))
-    df = with_card_defaults(with_renamed(raw_records.where(usable)))
-    card = J.as_object(F.col("__m")["card"])
-    return df.select(
-        *KEY,
-        _text_of(card["language"]).alias("language"),
-        _text_of(card["copyright"]).alias("copyright"),
-        _text_of(card["title"]).alias("title"),
+def card_with_defaults(card: Column, classification: Column) -> Column:
+    """Card map with language and copyright defaults and a Base card's title cleared."""
+    with_language = F.when(F.map_contains_key(card, "language"), card).otherwise(
+        F.map_concat(card, F.create_map(F.lit("language"), J.variant_of(F.lit(DEFAULT_LANGUAGE))))
+    )
+    with_copyright = F.aggregate(
+        F.array(F.lit(1)), with_language, lambda acc, _x: acc,
+        lambda acc: F.when(F.map_contains_key(acc, "copyright"), acc).otherwise(
+            F.map_concat(acc, F.create_map(F.lit("copyright"), F.lit(None).cast("variant")))),
+    )
+    base = F.coalesce(classification == "Base", F.lit(False))
+    return F.aggregate(
+        F.array(F.lit(1)), with_copyright, lambda acc, _x: acc,
+        lambda acc: F.when(base, _put(acc, F.lit("title"), F.lit(None).cast("variant"))).otherwise(acc),
     )
 
 
-def with_set_class(m: Column, set_class: Column) -> Column:
-    """Attributes classification replaced by a non-empty insert-set classification."""
-    attributes = J.as_object(m["attributes"])
-    updated = J.set_keys(attributes, {"classification": J.variant_of(set_class)})
-    use = F.coalesce(set_class != "", F.lit(False))
-    return F.when(use, J.set_keys(m, {"attributes": J.object_of(updated)})).otherwise(m)
+def apply_card_defaults(raw_records: DataFrame) -> DataFrame:
+    doc = F.col("doc")
+    usable = J.is_object(_renamed_section(doc, "card")) & J.is_object(J.get(doc, "attributes"))
+    card = card_with_defaults(J.as_object(_renamed_section(doc, "card")), _classification(doc))
+    df = raw_records.where(usable).select(*KEY, card.alias("__card"))
+    c = F.col("__card")
+    return df.select(*KEY, _text_of(c["language"]).alias("language"), _text_of(c["copyright"]).alias("copyright"),
+                     _text_of(c["title"]).alias("title"))
 
 
 def subset_key(card: Column) -> Column:
     """Folded, stripped card subset; null unless the subset is a string."""
-    return casefold(ustrip(J.as_string(card["subset"])))
+    return casefold(ustrip(J.as_string(J.get(card, "subset"))))
 
 
 def _subject_type(x: Column) -> Column:
-    return J.as_string(J.as_object(x)["type"])
+    return J.as_string(J.get(x, "type"))
 
 
 def _is_player(x: Column) -> Column:
@@ -195,37 +210,53 @@ def _blank_value(v: Column) -> Column:
     return v.isNull() | F.is_variant_null(v) | (J.is_string(v) & (ustrip(J.as_string(v)) == ""))
 
 
-def with_inferred_position(df: DataFrame, position_terms: DataFrame, out: str = "__m") -> DataFrame:
-    """The lone player subject of ``out`` gets a blank position inferred from the OCR text."""
-    m = F.col(out)
-    df = _step(df, "__subjects", J.as_array(m["subjects"]))
-    players = F.filter(F.col("__subjects"), _is_player)
-    sport = J.as_object(m["entity"])["sport"]
-    eligible = (F.size(players) == 1) & _blank_value(J.as_object(F.get(players, 0))["position"]) & J.is_string(sport)
-    ocr = J.as_object(m["ocr"])
-    text = ustrip(F.concat(F.coalesce(J.as_string(ocr["front"]), F.lit("")), F.lit(" "),
-                           F.coalesce(J.as_string(ocr["back"]), F.lit(""))))
-    df = L.with_position(df, F.when(eligible, text), J.as_string(sport), position_terms, "__code")
-    code = F.col("__code")
-
-    def fix(x: Column) -> Column:
-        updated = J.object_of(J.set_keys(J.as_object(x), {"position": J.variant_of(code)}))
-        return F.when(_is_player(x) & code.isNotNull(), updated).otherwise(x)
-
-    df = _step(df, out, J.set_keys(m, {"subjects": J.object_of(F.transform(F.col("__subjects"), fix))}))
-    return df.drop("__subjects", "__code")
+def position_text(doc: Column) -> Column:
+    """OCR text for position inference, null unless the record has one player with a blank position."""
+    subjects = J.as_array(J.get(doc, "subjects"))
+    players = F.filter(subjects, _is_player)
+    sport = J.get(doc, "entity", "sport")
+    eligible = (F.size(players) == 1) & _blank_value(J.get(F.get(players, 0), "position")) & J.is_string(sport)
+    ocr = _renamed_section(doc, "ocr")
+    front = J.as_string(_renamed_field(ocr, OCR_RENAMES, "front"))
+    back = J.as_string(_renamed_field(ocr, OCR_RENAMES, "back"))
+    text = ustrip(F.concat(F.coalesce(front, F.lit("")), F.lit(" "), F.coalesce(back, F.lit(""))))
+    return F.when(eligible, text)
 
 
 def normalize_extraction_batches(
     raw_records: DataFrame, insert_sets: DataFrame, position_terms: DataFrame
 ) -> DataFrame:
     """Normalized canonical record (JSON text) per well-formed raw extraction record."""
-    df = with_card_defaults(with_renamed(well_formed(raw_records)))
-    key = subset_key(J.as_object(F.col("__m")["card"]))
-    df = L.with_set_classification(df, key, insert_sets, False, "__set_class")
-    df = _step(df, "__m", with_set_class(F.col("__m"), F.col("__set_class")))
-    df = with_inferred_position(df, position_terms)
-    return df.select(*KEY, F.to_json(J.object_of(F.col("__m"))).alias("record"))
+    doc = F.col("doc")
+    df = well_formed(raw_records).select(
+        *KEY, "doc",
+        _classification(doc).alias("__class"),
+        subset_key(_renamed_section(doc, "card")).alias("__subset_key"),
+        J.as_string(J.get(doc, "entity", "sport")).alias("__sport"),
+        position_text(doc).alias("__text"),
+    )
+    df = L.with_set_classification(df, F.col("__subset_key"), insert_sets, False, "__set_class")
+    df = L.with_position(df, F.col("__text"), F.col("__sport"), position_terms, "__code")
+
+    set_class, code = F.col("__set_class"), F.col("__code")
+
+    def fix_subject(x: Column) -> Column:
+        updated = J.object_of(J.set_keys(J.as_object(x), {"position": J.variant_of(code)}))
+        return F.when(_is_player(x), updated).otherwise(x)
+
+    def fix(k: Column, v: Column) -> Column:
+        card = J.object_of(card_with_defaults(J.as_object(v), F.col("__class")))
+        attributes = J.object_of(J.set_keys(J.as_object(v), {"classification": J.variant_of(set_class)}))
+        subjects = J.object_of(F.transform(J.as_array(v), fix_subject))
+        return (
+            F.when(k == "card", card)
+            .when((k == "attributes") & F.coalesce(set_class != "", F.lit(False)), attributes)
+            .when((k == "subjects") & code.isNotNull(), subjects)
+            .otherwise(v)
+        )
+
+    record = F.transform_values(renamed_record(doc), fix)
+    return df.select(*KEY, F.to_json(J.object_of(record)).alias("record"))
 
 
 # ---------------------------------------------------------------------------

@@ -100,10 +100,20 @@ def latest_copies(raw: DataFrame) -> DataFrame:
     )
 
 
+def with_parsed(df: DataFrame, body: str = "body", out: str = "doc") -> DataFrame:
+    """``df`` plus ``out``, the body parsed once to VARIANT.
+
+    The parse is bound through a one-element ``inline`` (a Generate node):
+    filters on values derived from the document cannot be pushed below it,
+    so they read the parsed column instead of re-parsing the text for every
+    reference, and generated code stays small.
+    """
+    return df.select("*", F.inline(F.array(F.struct(J.parse(F.col(body)).alias(out)))))
+
+
 def parsed_records(raw: DataFrame) -> DataFrame:
     """Latest copy per file position with batch name, status, generation and parsed ``doc``."""
-    doc = J.parse(F.col("body"))
-    df = latest_copies(raw).withColumn("doc", doc)
+    df = with_parsed(latest_copies(raw))
     status = body_status(F.col("body"), F.col("doc"))
     return df.select(
         "file_name",
