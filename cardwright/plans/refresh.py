@@ -6,8 +6,9 @@ normalized, canonical ones taken as they are), validated against the closed
 schema, and the valid records with a usable id are applied to the current
 inventory, the last delivery of an id winning.  Listings are built from the
 refreshed inventory and the decision feed, and the upload feed is returned.
-The plan is a handful of keyed shuffles; nothing is collected on the driver
-except the small lookup lists.
+The plan is a handful of keyed shuffles; the parsed and the canonical records
+are checkpointed to the shared folder because several branches read them.
+Nothing is collected on the driver except the small lookup lists.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from cardwright.functions import json as J
 from cardwright.functions.text import ustrip
 from cardwright.operators import listings, merge, migrate_early, migrate_flat, normalize, validate
-from cardwright.session import configure
+from cardwright.session import checkpoint_dir, configure
 from cardwright.sources import batches
 from cardwright.sources.tables import read_table
 
@@ -35,7 +36,7 @@ def canonical_records(records: DataFrame, insert_sets: DataFrame, position_terms
         (F.col("status") == "ok") & (F.col("generation") == "canonical") & ~F.col("file_name").contains("_raw")
     ).select(*KEY, "doc")
     rewritten = flat.select(*KEY, "record").unionByName(early).unionByName(raw)
-    return rewritten.select(*KEY, J.parse(F.col("record")).alias("doc")).unionByName(as_is)
+    return batches.with_parsed(rewritten, "record", "doc").select(*KEY, "doc").unionByName(as_is)
 
 
 def refreshed_inventory(inventory: DataFrame, canonical: DataFrame) -> DataFrame:
@@ -63,10 +64,14 @@ def refreshed_inventory(inventory: DataFrame, canonical: DataFrame) -> DataFrame
 def refresh_catalogue_end_to_end(spark: SparkSession, data_dir: str, base: str = listings.DEFAULT_IMAGE_BASE) -> DataFrame:
     """The upload feed of the inventory refreshed from every delivered record."""
     configure(spark)
+    checkpoint_dir(spark)
     raw = read_table(spark, data_dir, "raw_records")
-    records = batches.parsed_records(raw)
+    # Parsed records feed four rewrites and canonical records feed validation
+    # and the merge: both are written once to the shared checkpoint folder so
+    # neither is recomputed, and a lost executor does not replay the parse.
+    records = batches.parsed_records(raw).checkpoint()
     canonical = canonical_records(records, read_table(spark, data_dir, "insert_sets"),
-                                  read_table(spark, data_dir, "position_terms"))
+                                  read_table(spark, data_dir, "position_terms")).checkpoint()
     inventory = refreshed_inventory(read_table(spark, data_dir, "card_inventory"), canonical)
     inventory = inventory.select(*merge.INVENTORY_COLUMNS)
     return listings.export_upload_feed(inventory, read_table(spark, data_dir, "price_approvals"), base)

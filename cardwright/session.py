@@ -18,6 +18,8 @@ REQUIRED = {
 }
 
 PREFERRED = {
+    # Record rewrites are large expressions; keep rendered plan text bounded.
+    "spark.sql.maxPlanStringLength": "200000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
