@@ -524,3 +524,20 @@ WITH a AS (
 SELECT item_id, x.aspect AS aspect, x.value AS value FROM a
 WHERE x.value IS NOT NULL AND regexp_replace(x.value, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g') <> ''
 """
+
+
+def write_upload_feed(feed: DataFrame, root: str) -> str:
+    """Upload feed as CSV (marketplace headers, BOM, CRLF), replacing the previous one only when complete."""
+    from cardwright.sources.sinks import write_csv_feed
+
+    return write_csv_feed(feed.select(*FEED_COLUMNS), root, FEED_HEADERS, "sku")
+
+
+def write_template_feed(inventory: DataFrame, requests: DataFrame, request: str, root: str,
+                        base: str = DEFAULT_IMAGE_BASE) -> str:
+    """Gate, then write the template feed of one request list with the template's headers."""
+    from cardwright.sources.sinks import write_csv_feed
+
+    template_feed_gate(inventory, requests, request, base)
+    rows = template_feed_rows(inventory, requests, request, base)
+    return write_csv_feed(rows, root, TEMPLATE_HEADERS, "custom_label")
