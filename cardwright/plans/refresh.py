@@ -43,9 +43,7 @@ def refreshed_inventory(inventory: DataFrame, canonical: DataFrame) -> DataFrame
     """Inventory with valid canonical records applied; later (file, position) wins per id."""
     docs = canonical.withColumn("status", F.lit("ok"))
     value = J.get(F.col("doc"), "item_id")
-    usable = docs.where(J.is_string(value) & (ustrip(J.as_string(value)) != ""))
-    bad = validate.validate_batch_records(usable).select(*KEY).distinct()
-    valid = usable.join(bad, KEY, "left_anti")
+    valid = docs.where(J.is_string(value) & (ustrip(J.as_string(value)) != "") & validate.is_valid(docs.sparkSession))
     candidates = valid.select(
         *merge.typed_record(F.col("doc")),
         F.col("file_name").alias("source_file"),
