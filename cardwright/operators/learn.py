@@ -11,10 +11,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IndexToString, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,12 +48,12 @@ def _sport_text() -> Column:
 
 
 def sport_pipeline() -> Pipeline:
+    """Fallback text classifier: binary hashed bag of words, multinomial logistic regression."""
     return Pipeline(stages=[
         StringIndexer(inputCol="sport", outputCol="label", handleInvalid="skip"),
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=TEXT_FEATURES),
-        IDF(inputCol="tf", outputCol="features"),
-        NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=0.5),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=TEXT_FEATURES, binary=True),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
     ])
 
 
@@ -61,25 +61,66 @@ def _sport_rows(inventory: DataFrame) -> DataFrame:
     return inventory.select("item_id", F.col("entity.sport").alias("sport"), _sport_text().alias("text"))
 
 
+# Evidence kinds, strongest first: a player's own name, then a team name.
+EVIDENCE_KINDS = ["player", "team"]
+
+
+def _evidence(inventory: DataFrame) -> DataFrame:
+    """(item_id, sport, rank, value): the names an item carries, by evidence kind."""
+    names = F.transform("subjects", lambda s: F.struct(F.lit(0).alias("rank"), s["name"].alias("value")))
+    teams = F.transform("subjects", lambda s: F.struct(F.lit(1).alias("rank"), s["team"].alias("value")))
+    rows = inventory.select("item_id", F.col("entity.sport").alias("sport"),
+                            F.explode(F.concat(names, teams)).alias("e"))
+    return rows.select("item_id", "sport", "e.rank", "e.value").where(F.col("value").isNotNull())
+
+
+def sport_dictionary(inventory: DataFrame) -> DataFrame:
+    """Learned evidence: per (rank, name) its most frequent sport among labelled items and its support."""
+    votes = _evidence(inventory).where(F.col("sport").isNotNull()).groupBy("rank", "value", "sport").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return votes.groupBy("rank", "value").agg(
+        F.max(F.struct("n", F.col("sport").alias("s"))).alias("best"), F.sum("n").alias("support")
+    ).select("rank", "value", F.col("best.s").alias("dict_sport"), "support")
+
+
 def train_sport_model(inventory: DataFrame) -> Trained:
-    """Sport classifier from labelled items, scored on a held-out fifth."""
-    labelled = _sport_rows(inventory).where(F.col("sport").isNotNull())
+    """Sport model scored on a held-out fifth of the labelled items (accuracy)."""
+    labelled = inventory.where(F.col("entity.sport").isNotNull())
     train, test = labelled.randomSplit([1 - HOLDOUT_SHARE, HOLDOUT_SHARE], seed=SEED)
-    scored = sport_pipeline().fit(train).transform(test)
-    accuracy = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(scored) if not scored.isEmpty() else 0.0
-    return Trained(sport_pipeline().fit(labelled), "accuracy", accuracy)
-
+    hidden = test.withColumn("entity", F.col("entity").withField("sport", F.lit(None).cast("string")))
+    predicted = predict_missing_sport(train.unionByName(hidden))
+    truth = test.select("item_id", F.col("entity.sport").alias("truth"))
+    scored = truth.join(predicted, "item_id")
+    total = scored.count()
+    accuracy = scored.where(F.col("truth") == F.col("sport")).count() / total if total else 0.0
+    return Trained(sport_pipeline().fit(_sport_rows(labelled)), "accuracy", accuracy)
+
+
+def predict_missing_sport(inventory: DataFrame) -> DataFrame:
+    """A predicted sport for every item whose sport is missing.
+
+    The sport of a known player, else of a known team, learned from the
+    labelled items (a keyed aggregation joined back, strongest and best
+    supported evidence first); items with no known name fall back to a text
+    classifier over OCR, names and set.
+    """
+    unknown_items = inventory.where(F.col("entity.sport").isNull())
+    evidence = _evidence(unknown_items).join(sport_dictionary(inventory), ["rank", "value"])
+    by_name = evidence.groupBy("item_id").agg(
+        F.min(F.struct("rank", (-F.col("support")).alias("neg_support"), "dict_sport")).alias("best")
+    ).select("item_id", F.col("best.dict_sport").alias("dict_sport"))
 
-def predict_missing_sport(inventory: DataFrame, trained: Trained | None = None) -> DataFrame:
-    """A predicted sport for every item whose sport is missing."""
     labelled = _sport_rows(inventory).where(F.col("sport").isNotNull())
-    model = trained.model if trained else sport_pipeline().fit(labelled)
+    model = sport_pipeline().fit(labelled)
     labels = model.stages[0].labels
-    unknown = _sport_rows(inventory).where(F.col("sport").isNull()).drop("sport")
-    predicted = IndexToString(inputCol="prediction", outputCol="predicted_sport", labels=labels).transform(
-        model.transform(unknown.withColumn("sport", F.lit(labels[0] if labels else None)))
+    unknown = _sport_rows(unknown_items).drop("sport").withColumn("sport", F.lit(labels[0] if labels else None))
+    by_text = IndexToString(inputCol="prediction", outputCol="text_sport", labels=labels).transform(
+        model.transform(unknown)
+    ).select("item_id", "text_sport")
+    return by_text.join(by_name, "item_id", "left").select(
+        "item_id", F.coalesce("dict_sport", "text_sport").alias("sport")
     )
-    return predicted.select("item_id", F.col("predicted_sport").alias("sport"))
 
 
 # ---------------------------------------------------------------------------

@@ -60,3 +60,12 @@ def write_normalized(raw: DataFrame, insert_sets: DataFrame, position_terms: Dat
         records.select("file_name", "record_no", "batch_name"), ["file_name", "record_no"])
     written = sinks.write_json_records(out.orderBy("file_name", "record_no"), root, "batch_name")
     return written, snapshots.write_snapshot(rejected, quarantine_root)
+
+
+def keep_sport_model(inventory: DataFrame, root: str) -> float:
+    """Train the sport model, save it with its held-out accuracy under ``root``; returns the accuracy."""
+    from cardwright.operators import learn
+
+    trained = learn.train_sport_model(inventory)
+    trained.save(inventory.sparkSession, root)
+    return trained.score
