@@ -22,7 +22,6 @@ from cardwright.functions.text import strip_or_null
 # File names a merge picks up: 'batch', four ASCII digits, '.json', nothing else.
 MERGEABLE_FILE = r"^batch[0-9]{4}\.json$"
 
-_JSON_WS = r"^[ \t\n\r]+|[ \t\n\r]+$"
 _SCALAR = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)$"
 _STRING = r'^"([^"\\]|\\.)*"$'
 
@@ -43,7 +42,7 @@ def single_value(body: Column, doc: Column) -> Column:
     The parser stops after the first complete value, so trailing text is
     detected from the root's first and last characters.
     """
-    text = F.regexp_replace(body, _JSON_WS, "")
+    text = F.btrim(body, F.lit(" \t\n\r"))
     first = F.substring(text, 1, 1)
     last = F.substring(text, -1, 1)
     shape = (
@@ -56,11 +55,16 @@ def single_value(body: Column, doc: Column) -> Column:
 
 
 def body_status(body: Column, doc: Column) -> Column:
-    """'null', 'malformed', 'not_object' or 'ok' for one delivered element."""
+    """'null', 'malformed', 'not_object' or 'ok' for one delivered element.
+
+    Once the body parsed as one value, its first non-blank character tells
+    whether that value is an object, without walking the parsed document.
+    """
+    first = F.substring(F.btrim(body, F.lit(" \t\n\r")), 1, 1)
     return (
         F.when(body.isNull(), F.lit("null"))
         .when(~single_value(body, doc), F.lit("malformed"))
-        .when(~J.is_object(doc), F.lit("not_object"))
+        .when(first != "{", F.lit("not_object"))
         .otherwise(F.lit(STATUS_OK))
     )
 
