@@ -1,3 +1,4 @@
+import re
 from collections import defaultdict
 
 from cardwright.sources import batches as B
@@ -43,8 +44,12 @@ def test_status_of_odd_bodies(spark):
                    6: "not_object", 7: "not_object", 8: "ok"}
 
 
-def test_batch_name():
-    pass
+def test_batch_name(spark):
+    names = ["batch0107.json", "batch0108_raw.json", "batch0109_legacy.json", "archive/batch0111.json",
+             "batch0112_backup.json", "batch113.json.tmp", "x_legacy_raw.json"]
+    df = spark.createDataFrame([(n,) for n in names], "file_name string")
+    got = [r.b for r in df.select(B.batch_name(df.file_name).alias("b")).collect()]
+    assert got == [M.batch_name(n) for n in names]
 
 
 def test_check_batch_structure(spark, data_dir):
@@ -93,7 +98,7 @@ def test_discover_and_conflicts(spark, data_dir):
     raw_rows = rows_of(data_dir, "raw_records")
     raw = read_table(spark, data_dir, "raw_records")
     got = [(r.file_name, r.merge_order, r.records) for r in B.discover_mergeable_batches(raw).orderBy("merge_order").collect()]
-    files = sorted({r["file_name"] for r in raw_rows if __import__("re").fullmatch(r"batch[0-9]{4}\.json", r["file_name"])})
+    files = sorted({r["file_name"] for r in raw_rows if re.fullmatch(r"batch[0-9]{4}\.json", r["file_name"])})
     want = [(f, i + 1, len({r["record_no"] for r in raw_rows if r["file_name"] == f and r["record_no"] is not None}))
             for i, f in enumerate(files)]
     assert got == want
