@@ -10,8 +10,8 @@ confirms them, and connected documents form a class.
 
 The work on a class does not grow with the square of its size: identical
 multisets are folded into one representative first, each band then links its
-members to its most central one, and only members that are still in different
-classes are compared with each other, if their signatures allow the similarity.
+members to its most central one, and members that are then still in different
+classes are compared only where the rarest runs of both texts meet.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwright.llm.text_arrays import U, grams, mix, text_blocks, words
@@ -173,6 +173,47 @@ def _plausible(a: str, b: str) -> Column:
     return (low >= F.lit(SIMILARITY) * high - 1e-6) & (apart <= SKETCH_DISTANCE)
 
 
+def _run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each word run of a text; the n-th repeat of a run has a value of its own."""
+    for batch in batches:
+        for row, end, data, offsets in text_blocks(batch.column(1)):
+            for lo in range(0, end - row, 4000):
+                part = offsets[lo : min(lo + 4000, end - row) + 1]
+                keys, counts = _bags(data[part[0] : part[-1]], part - part[0])
+                repeat = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                keys = np.repeat(keys, counts)
+                runs = mix((keys & _ELEMENT) + mix(repeat.astype(U))).view(np.int64)
+                ids = batch.column(0).take(pa.array((keys >> U(52)).astype(np.int64) + row + lo))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(runs)], ["doc_id", "run"])
+
+
+def _across_classes(undecided: DataFrame, documents: DataFrame) -> DataFrame:
+    """Pairs of documents in different classes that may reach the similarity.
+
+    Runs are put in one order for all documents, rarest first.  Two texts of
+    sizes m and n at similarity s share at least s / (1 + s) * (m + n) runs, so
+    the first run they share stands near the front of both lists.  Edited
+    copies of one text differ in rare runs, which nobody shares, so this finds
+    few pairs where bands would propose all; no possible pair is lost.
+    """
+    texts = documents.join(undecided.select("doc_id"), "doc_id", "left_semi")
+    runs = texts.select("doc_id", "text").mapInArrow(_run_rows, "doc_id bigint, run bigint").checkpoint()
+    common = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    by_doc = Window.partitionBy("doc_id")
+    fronts = (
+        runs.join(common, "run").join(undecided, "doc_id")
+        .withColumn("place", F.col("size") - F.count(F.lit(1)).over(by_doc) + F.row_number().over(by_doc.orderBy("n", "run")))
+        .where(F.col("place") <= F.col("size") * (1 - SIMILARITY) + 1 + 1e-6).drop("n")
+    ).checkpoint()
+    least = F.lit(SIMILARITY / (1 + SIMILARITY)) * (F.col("x.size") + F.col("y.size")) - 1e-6
+    return fronts.alias("x").join(
+        fronts.alias("y"),
+        (F.col("x.run") == F.col("y.run")) & (F.col("x.class") < F.col("y.class"))
+        & (F.col("x.size") - F.col("x.place") + 1 >= least) & (F.col("y.size") - F.col("y.place") + 1 >= least)
+        & _plausible("x", "y"),
+    ).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+
+
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` (least doc_id of its class) and ``class_size``.
 
@@ -207,13 +248,8 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     members = entries.join(classes, F.col("doc_id") == F.col("id"), "left").select(
         "band", "doc_id", F.coalesce("component", "doc_id").alias("class"))
     open_bands = members.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    members = members.join(open_bands.select("band"), "band", "left_semi").join(sketches, "doc_id").checkpoint()
-    across = members.alias("x").join(
-        members.alias("y"),
-        (F.col("x.band") == F.col("y.band")) & (F.col("x.class") < F.col("y.class")) & _plausible("x", "y"),
-    ).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-    across = across.join(links.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti")
-    more = _similar(across, documents)
+    undecided = members.join(open_bands.select("band"), "band", "left_semi").select("doc_id", "class").distinct()
+    more = _similar(_across_classes(undecided.join(sketches, "doc_id").checkpoint(), documents), documents)
 
     classes = connected_components(links.unionByName(more), "a", "b")
     found = described.join(folded, same, "left").join(classes, F.col("representative") == F.col("id"), "left").select(
