@@ -10,6 +10,7 @@ can be decoded without its neighbours.
 
 from __future__ import annotations
 
+import functools
 import os
 import uuid
 import zlib
@@ -29,17 +30,21 @@ BLOCK_IDS = 1 << 22
 # Ids and rule symbols together fit 16 bits; a pair must occur this often in a block to earn a rule.
 SYMBOLS = 1 << 16
 LEAST_PAIRS = 32
-CACHED_PIECES = 1 << 19
+CACHED_PIECES = 1 << 20
 
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = True
+_SOLID = np.zeros(256, bool)  # visible ASCII
+_SOLID[33:127] = True
 
 
 class Encoder:
     """Encodes blocks of texts, asking the tokenizer once for each distinct piece.
 
-    A space between two ASCII letters always starts a token of its own in the
-    tokenizer's byte-level split, so texts can be cut there without changing ids.
+    The tokenizer's byte-level split always ends a token after a run of letters,
+    before a single space between visible characters, and between a line end and
+    a letter.  Texts are cut where ASCII bytes show such a place, which does not
+    change their ids.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -61,11 +66,10 @@ class Encoder:
         if len(data) == 0:
             return np.empty(0, np.int32), np.zeros(n, np.int64)
         cut = np.zeros(len(data), bool)
-        cut[1:-1] = (data[1:-1] == 32) & _LETTER[data[:-2]] & _LETTER[data[2:]]
-        edges = offsets[:-1][offsets[:-1] < offsets[1:]]
-        cut[edges] = True
-        inner = edges[edges > 0]
-        cut[inner - 1] &= np.isin(inner - 1, edges)  # a text's last byte is followed by no letter of its own
+        before, here, after = data[:-2], data[1:-1], data[2:]
+        cut[1:-1] = (here == 32) & _SOLID[before] & _SOLID[after]
+        cut[1:] |= (_LETTER[data[:-1]] & (data[1:] < 128) & ~_LETTER[data[1:]]) | ((data[:-1] == 10) & _LETTER[data[1:]])
+        cut[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))
         keys, first, piece = np.unique(span_hashes(byte_sums(data), starts, ends), return_index=True, return_inverse=True)
@@ -89,11 +93,17 @@ class Encoder:
         return ids, np.diff(at)
 
 
+@functools.lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> Encoder:
+    """The encoder of this Python process, which later tasks use again with all its pieces."""
+    return Encoder(tokenizer_file)
+
+
 def token_counts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """(doc_id, n_tokens) of every whole text; null and empty texts have 0 tokens."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_file)
+        encoder = _encoder(tokenizer_file)
         for batch in batches:
             for row, end, data, offsets in text_blocks(batch.column(1)):
                 _, sizes = encoder.encode(data, offsets)
@@ -194,7 +204,7 @@ def write_token_shards(documents: DataFrame, tokenizer_file: str, path: str) ->
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_file)
+        encoder = _encoder(tokenizer_file)
         doc_ids, ids, sizes, held = [], [], [], 0
         for batch in batches:
             for row, end, data, offsets in text_blocks(batch.column(1)):
