@@ -26,7 +26,7 @@ NOTICES = {
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2.0",
 }
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Share of a notice's word pairs that merged diagonals must hold, and how far apart these may be.
 LEAST_SHARE = 0.7
 DRIFT = 2
@@ -45,7 +45,7 @@ def _templates(spark: SparkSession) -> DataFrame:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER), F.lit(WORD), F.lit(0))
+    return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER), BETWEEN_WORDS), "")
 
 
 def licence_labels(documents: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def licence_labels(documents: DataFrame) -> DataFrame:
     found = exact.unionByName(merged).groupBy("doc_id").agg(
         F.count("diagonal").alias("n_base"), F.min("diagonal").cast("bigint").alias("first_word"), F.max("diagonal").cast("bigint").alias("last_word"),
         labels(F.when(F.col("exact"), F.col("label"))).alias("base_labels"), labels("label").alias("labels"), F.max("share").alias("score"))
-    counts = documents.select("doc_id", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD.replace(r"\x3A-\x60", r"\x3A-\x40\x5B-\x60"))).cast("bigint").alias("n_words"))
+    counts = words.select("doc_id", F.size("words").cast("bigint").alias("n_words"))
     return counts.join(found, "doc_id", "left").select(
         "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).cast("bigint").alias("n_base"), "first_word", "last_word",
         F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"),
