@@ -22,9 +22,6 @@ from cardwright.functions.text import strip_or_null
 # File names a merge picks up: 'batch', four ASCII digits, '.json', nothing else.
 MERGEABLE_FILE = r"^batch[0-9]{4}\.json$"
 
-_SCALAR = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)$"
-_STRING = r'^"([^"\\]|\\.)*"$'
-
 STATUS_OK = "ok"
 
 
@@ -36,34 +33,31 @@ def batch_name(file_name: Column) -> Column:
     return F.regexp_replace(base, r"_legacy$", "")
 
 
-def single_value(body: Column, doc: Column) -> Column:
-    """True when ``body`` parsed to ``doc`` and holds nothing after that one value.
+def parse_single(body: Column) -> Column:
+    """``body`` as VARIANT if it is exactly one JSON value, else null.
 
-    The parser stops after the first complete value, so trailing text is
-    detected from the root's first and last characters.
+    The parser stops after the first complete value, so the text is parsed as
+    the first element of an array that a digest of the text closes: anything
+    but one value before it moves or drops the digest.
     """
-    text = F.btrim(body, F.lit(" \t\n\r"))
-    first = F.substring(text, 1, 1)
-    last = F.substring(text, -1, 1)
-    shape = (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .when(first == '"', text.rlike(_STRING))
-        .otherwise(text.rlike(_SCALAR))
-    )
-    return doc.isNotNull() & shape
+    digest = F.sha2(body.cast("binary"), 256)
+    array = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), digest, F.lit('"]')))
+    item = lambda a, i, kind: F.try_variant_get(a, f"$[{i}]", kind)
+    checked = F.transform(F.array(array), lambda a: F.when(
+        (item(a, 1, "string") == digest) & item(a, 2, "variant").isNull(), item(a, 0, "variant")))
+    return F.get(checked, 0)
 
 
 def body_status(body: Column, doc: Column) -> Column:
     """'null', 'malformed', 'not_object' or 'ok' for one delivered element.
 
-    Once the body parsed as one value, its first non-blank character tells
-    whether that value is an object, without walking the parsed document.
+    ``doc`` is the result of ``parse_single``.  Its first non-blank character
+    tells whether the value is an object, without walking the document.
     """
     first = F.substring(F.btrim(body, F.lit(" \t\n\r")), 1, 1)
     return (
         F.when(body.isNull(), F.lit("null"))
-        .when(~single_value(body, doc), F.lit("malformed"))
+        .when(doc.isNull(), F.lit("malformed"))
         .when(first != "{", F.lit("not_object"))
         .otherwise(F.lit(STATUS_OK))
     )
@@ -112,7 +106,7 @@ def with_parsed(df: DataFrame, body: str = "body", out: str = "doc") -> DataFram
     so they read the parsed column instead of re-parsing the text for every
     reference, and generated code stays small.
     """
-    return df.select("*", F.inline(F.array(F.struct(J.parse(F.col(body)).alias(out)))))
+    return df.select("*", F.inline(F.array(F.struct(parse_single(F.col(body)).alias(out)))))
 
 
 def parsed_records(raw: DataFrame) -> DataFrame:
@@ -151,7 +145,7 @@ def check_batch_structure(raw: DataFrame) -> DataFrame:
         .agg(best)
         .select("file_name", "record_no", F.col("best.body").alias("body"))
     )
-    bad = F.col("record_no").isNotNull() & (body_status(F.col("body"), J.parse(F.col("body"))) != STATUS_OK)
+    bad = F.col("record_no").isNotNull() & (body_status(F.col("body"), parse_single(F.col("body"))) != STATUS_OK)
     out = per_position.groupBy("file_name").agg(
         (~F.max(F.col("record_no").isNull())).alias("root_is_array"),
         F.count("record_no").alias("records"),

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardwright.functions import json as J
 from cardwright.operators import listings
 from cardwright.session import checkpoint_dir, configure
-from cardwright.sources.batches import INGEST_COLUMNS, batch_name, body_status, generation
+from cardwright.sources.batches import INGEST_COLUMNS, batch_name, body_status, generation, parse_single
 from cardwright.sources.tables import read_table
 from cardwright.streaming import changelog
 
@@ -38,11 +38,15 @@ def _prepare(spark: SparkSession) -> None:
 
 def table_stream(spark: SparkSession, folder: str, table: str, schema: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table's parquet files in ``folder`` read as a stream of new files."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """A table in ``folder`` read as a stream of new files.
+
+    The table may be one file, several files, or a folder of part files, as
+    long as their or its name is ``<table>*.parquet``.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def _run(stream_writer, available_now: bool) -> StreamingQuery:
@@ -61,7 +65,7 @@ def latest_positions(rows: DataFrame) -> DataFrame:
 
 def _ingest_rows(batch: DataFrame) -> DataFrame:
     df = batch.select("file_name", "record_no", "best.delivered_at", "best.body")
-    doc = J.parse(F.col("body"))
+    doc = parse_single(F.col("body"))
     status = body_status(F.col("body"), doc)
     return df.select(
         "file_name", batch_name(F.col("file_name")).alias("batch_name"), "record_no", "delivered_at",
@@ -108,7 +112,7 @@ def stream_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_counts(rows: DataFrame) -> DataFrame:
     """Streaming count of delivered and unusable rows per file and UTC delivery hour."""
-    bad = F.col("record_no").isNull() | (body_status(F.col("body"), J.parse(F.col("body"))) != "ok")
+    bad = F.col("record_no").isNull() | (body_status(F.col("body"), parse_single(F.col("body"))) != "ok")
     hour = F.date_trunc("hour", F.col("delivered_at")).alias("hour_start")
     return rows.groupBy("file_name", hour).agg(
         F.count(F.lit(1)).alias("rows"), F.count(F.when(bad, 1)).alias("bad_rows")
