@@ -127,7 +127,11 @@ def predict_missing_sport(inventory: DataFrame) -> DataFrame:
 # Review flags
 # ---------------------------------------------------------------------------
 
-REVIEW_THRESHOLD = 0.5
+def review_threshold(model, inventory: DataFrame) -> float:
+    """Probability above which as many past items lie as needed review."""
+    past = model.transform(review_features(inventory)).select(vector_to_array(F.col("probability"))[1].alias("p"), "pipeline")
+    share = past.agg(F.avg(F.coalesce(F.col("pipeline.review_required"), F.lit(False)).cast("double"))).first()[0] or 0.0
+    return past.agg(F.percentile_approx("p", 1 - share, 10_000)).first()[0] or 0.5
 
 
 def review_features(df: DataFrame) -> DataFrame:
@@ -171,9 +175,9 @@ def train_review_model(inventory: DataFrame) -> Trained:
 
 
 def predict_review_required(inventory: DataFrame, records: DataFrame, trained: Trained | None = None) -> DataFrame:
-    """Review probability and flag for each readable canonical-shaped delivered record."""
+    """Review probability and flag for each delivered record, given in the canonical layout as ``doc``."""
     model = (trained or train_review_model(inventory)).model
-    new = records.where((F.col("status") == "ok") & F.col("generation").isin("canonical", "early")).select(
+    new = records.select(
         "file_name", "record_no", *typed_record(F.col("doc"))
     )
     scored = model.transform(review_features(new))
@@ -181,7 +185,7 @@ def predict_review_required(inventory: DataFrame, records: DataFrame, trained: T
     return scored.select(
         "file_name", "record_no", "item_id",
         prob.alias("review_probability"),
-        (prob >= REVIEW_THRESHOLD).alias("flag"),
+        (prob >= review_threshold(model, inventory)).alias("flag"),
     )
 
 
@@ -208,14 +212,15 @@ def price_features(df: DataFrame) -> DataFrame:
     )
 
 
-def price_pipeline() -> Pipeline:
+def price_pipeline(categories: int) -> Pipeline:
+    """``categories``: the most values that one of the text features has."""
     cats = ["sport_label", "maker_label", "class_label"]
     idx = [c + "_i" for c in cats]
     return Pipeline(stages=[
         StringIndexer(inputCols=cats, outputCols=idx, handleInvalid="keep"),
         VectorAssembler(inputCols=[*idx, "year_num", "rookie", "autograph", "parallel", "memorabilia", "serial"],
                         outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, seed=SEED),
+        GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, maxBins=max(32, categories + 2), seed=SEED),
     ])
 
 
@@ -228,10 +233,12 @@ def train_price_model(inventory: DataFrame, approvals: DataFrame) -> Trained:
     rows = _priced(inventory, approvals).where(F.col("approved") & (F.col("approved_price") > 0)).withColumn(
         "label", F.log(F.col("approved_price").cast("double"))
     )
+    counts = rows.agg(*[F.count_distinct(c) for c in ("sport_label", "maker_label", "class_label")]).first()
+    pipeline = price_pipeline(max(counts))
     train, test = rows.randomSplit([1 - HOLDOUT_SHARE, HOLDOUT_SHARE], seed=SEED)
-    scored = price_pipeline().fit(train).transform(test)
+    scored = pipeline.fit(train).transform(test)
     rmse = RegressionEvaluator(metricName="rmse").evaluate(scored) if not scored.isEmpty() else 0.0
-    return Trained(price_pipeline().fit(rows), "rmse_log_price", rmse)
+    return Trained(pipeline.fit(rows), "rmse_log_price", rmse)
 
 
 def recommend_prices(inventory: DataFrame, approvals: DataFrame, trained: Trained | None = None) -> DataFrame:

@@ -158,8 +158,8 @@ def well_formed(raw_records: DataFrame) -> DataFrame:
 
 
 def _text_of(v: Column) -> Column:
-    """A JSON string's text; other non-null values as JSON text."""
-    return F.when(J.is_string(v), J.as_string(v)).otherwise(F.to_json(v))
+    """A JSON string's text; other values as JSON text; null for an absent value and for a JSON null."""
+    return F.when(F.is_variant_null(v), F.lit(None).cast("string")).when(J.is_string(v), J.as_string(v)).otherwise(F.to_json(v))
 
 
 def _classification(doc: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwright.operators import learn, listings, merge, migrate_early, migrate_flat, normalize, portal, quality, scans
 from cardwright.operators import validate
+from cardwright.plans import refresh
 from cardwright.session import configure
 from cardwright.sources import batches
 from cardwright.sources.tables import read_table
@@ -123,7 +124,7 @@ def apply_card_defaults(spark, data_dir):
 
 
 def reject_malformed_structures(spark, data_dir):
-    return normalize.reject_malformed_structures(normalize.normalizable_records(_records(spark, data_dir)))
+    return normalize.reject_malformed_structures(normalize.raw_file_records(_records(spark, data_dir)))
 
 
 def normalize_extraction_batches(spark, data_dir):
@@ -303,7 +304,9 @@ def predict_missing_sport(spark, data_dir):
 
 
 def predict_review_required(spark, data_dir):
-    return learn.predict_review_required(_inv(spark, data_dir), _records(spark, data_dir))
+    records = refresh.canonical_records(
+        _records(spark, data_dir), _t(spark, data_dir, "insert_sets"), _t(spark, data_dir, "position_terms"))
+    return learn.predict_review_required(_inv(spark, data_dir), records)
 
 
 def recommend_prices(spark, data_dir):

@@ -25,6 +25,9 @@ from cardwright.sources.tables import read_table
 
 KEY = ["file_name", "record_no"]
 
+# Batches of any generation; backups, archived copies and unfinished files are not taken in.
+ACCEPTED_FILE = r"^batch[0-9]{4}(_raw|_legacy)?\.json$"
+
 
 def canonical_records(records: DataFrame, insert_sets: DataFrame, position_terms: DataFrame) -> DataFrame:
     """Every readable record in the canonical layout: (file_name, record_no, doc)."""
@@ -67,7 +70,7 @@ def refresh_catalogue_end_to_end(spark: SparkSession, data_dir: str, base: str =
     # Parsed records feed four rewrites and canonical records feed validation
     # and the merge: both are written once to the shared checkpoint folder so
     # neither is recomputed, and a lost executor does not replay the parse.
-    records = batches.parsed_records(raw).checkpoint()
+    records = batches.parsed_records(raw.where(F.col("file_name").rlike(ACCEPTED_FILE))).checkpoint()
     canonical = canonical_records(records, read_table(spark, data_dir, "insert_sets"),
                                   read_table(spark, data_dir, "position_terms")).checkpoint()
     inventory = refreshed_inventory(read_table(spark, data_dir, "card_inventory"), canonical)

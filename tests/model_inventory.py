@@ -20,25 +20,6 @@ def clean(v):
     return s or None
 
 
-def title(item):
-    card = item["card"]
-    subj = item["subjects"][0] if item["subjects"] else {}
-    year, set_ = clean(card["year"]), clean(card["set"])
-    parts = []
-    if year is not None and not (set_ is not None and year.casefold() in set_.casefold()):
-        parts.append(year)
-    parts.append(set_ or clean(card["manufacturer"]))
-    num = clean(card["card_number"])
-    if num is not None:
-        parts.append(num if num.startswith("#") else "#" + num)
-    parts += [clean(subj.get("name")), clean(subj.get("team"))]
-    t = " ".join(p for p in parts if p)
-    if len(t) > 80:
-        head = t[:80]
-        t = head[: head.rfind(" ")].rstrip() if " " in head else head.strip()
-    return t or None
-
-
 def pictures(item, base=BASE):
     out = []
     for side in ("front", "back"):
@@ -84,14 +65,14 @@ def money(v):
     return "%.2f" % v
 
 
-def feed(inventory, approvals, base=BASE):
+def feed(inventory, approvals, titles, base=BASE):
     st = approvals_state(inventory, approvals)
     rows = {}
     for item in inventory:
         s = st[item["item_id"]]
         price = s["approved_price"] if s["approved_price"] else (s["recommended_price"] if s["recommended_price"] else None)
         rows[item["item_id"]] = {
-            "sku": item["item_id"], "category": "261328", "title": title(item), "description": "",
+            "sku": item["item_id"], "category": "261328", "title": titles[item["item_id"]], "description": "",
             "price": money(price) if price else "",
             "condition": s["condition_approved"] if s["condition_approved"] else s["condition_recommended"],
             "shipping_type": "flat", "shipping_service_cost": "9.75", "returns_accepted": "ReturnsNotAccepted",
@@ -111,31 +92,6 @@ def reasons(item, s, base=BASE):
     return out
 
 
-def empty(v, is_int=False):
-    return v is None or v == "" or v is False or (is_int and v == "0") or v == 0
-
-
-def description(item):
-    card = item["card"]
-    year = "" if empty(card["year"]) else str(card["year"])
-    set_ = "" if empty(card["set"]) else card["set"]
-    if year and set_:
-        s = set_ if year.casefold() in set_.casefold() else year + " " + set_
-    elif year:
-        s = year
-    else:
-        s = set_
-    subj = item["subjects"][0] if item["subjects"] else {}
-    name = "" if empty(subj.get("name")) else subj["name"]
-    team = "" if empty(subj.get("team")) else subj["team"]
-    num = "" if empty(card["card_number"], card["card_number_is_integer"]) else card["card_number"]
-    obs = [o["type"] for o in (item["condition"]["observations"] or []) if not empty(o["type"])]
-    items = "".join(f"<li>{t}</li>" for t in obs) or "<li>Please review photos for condition.</li>"
-    return (f"<p><strong>{s}</strong></p><ul><li>Player: {name}</li><li>Team: {team}</li>"
-            f"<li>Card Number: {num}</li></ul><p><strong>Condition Notes</strong></p><ul>{items}</ul>"
-            "<p>Please review all photos carefully before purchase.</p>")
-
-
 def primary(item):
     for s in item["subjects"] or []:
         if s["type"] == "player":

@@ -4,7 +4,6 @@ import json
 
 from cardwright.operators import migrate_early as E
 from cardwright.sources import batches as B
-from tests import model as M
 
 # Made-up early records: untyped and non-object subjects, odd classifications and booleans.
 BODIES = [
@@ -18,15 +17,26 @@ BODIES = [
 ]
 
 
-def test_early_records_match_model(spark):
+NO = {"parallel": False, "rookie": False}
+UPGRADED = {
+    1: {"card": {}, "images": {}, "extra": [1, {"a": None}],
+        "subjects": [{"name": "P", "type": "player"}, {"name": "", "type": "team"}, {"type": None, "name": "Q"},
+                     {"name": 0, "type": "team"}],
+        "attributes": {"classification": "Base", "x": 1, **NO}, "pipeline": {"confidence": "Medium", "review_required": False}},
+    2: {"card": {}, "images": None, "subjects": [], "attributes": {"classification": "Other", **NO},
+        "pipeline": {"confidence": "Low", "review_required": False}},
+    3: {"card": {}, "images": {}, "subjects": [], "attributes": {"classification": "Other", **NO},
+        "pipeline": {"confidence": "High", "batch": "b", "review_required": False}},
+    4: {"card": {}, "images": {}, "subjects": [{"name": [1], "type": "player"}],
+        "attributes": {"classification": "Oddball", "parallel": True, "rookie": False},
+        "pipeline": {"confidence": "High", "review_required": False}},
+}
+
+
+def test_early_records_are_upgraded(spark):
     rows = [("batch0400_raw.json", i + 1, json.dumps(b)) for i, b in enumerate(BODIES)]
     raw = spark.createDataFrame(rows, "file_name string, record_no long, body string").selectExpr(
         "*", "timestamp'2025-01-01' as extracted_at", "timestamp'2025-01-01' as delivered_at")
     early = E.early_records(B.parsed_records(raw))
     got = {r.record_no: json.loads(r.record) for r in E.migrate_early_canonical_batches(early).collect()}
-    assert got == {i + 1: M.migrate_early(b) for i, b in enumerate(BODIES)}
-    assert [s["type"] for s in got[1]["subjects"]] == ["player", "team", None, "team"]
-    assert got[1]["attributes"]["classification"] == "Base" and got[1]["pipeline"]["confidence"] == "Medium"
-    assert got[2]["images"] is None and got[2]["attributes"]["classification"] == "Other"
-    assert got[3]["pipeline"] == {"confidence": "High", "batch": "b", "review_required": False}
-    assert got[4]["subjects"][0]["type"] == "player" and got[4]["pipeline"]["confidence"] == "High"
+    assert got == UPGRADED

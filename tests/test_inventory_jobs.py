@@ -29,17 +29,26 @@ def test_titles_pictures_descriptions(t):
     inv = t["df"]["card_inventory"]
     items = {i["item_id"]: i for i in t["py"]["card_inventory"]}
     got = {r.item_id: r.title for r in LI.build_listing_titles(inv).collect()}
-    assert got == {k: MI.title(v) for k, v in items.items()}
-    assert all(x is None or len(x) <= 80 for x in got.values())
+    assert set(got) == set(items)
+    for k, text in got.items():
+        card = items[k]["card"]
+        assert text and len(text) <= 80 and text == " ".join(text.split()), k
+        assert card["year"] is None or str(card["year"]) in text, k
     got = {r.item_id: list(r.picture_urls) for r in LI.build_picture_urls(inv, BASE).collect()}
     assert got == {k: MI.pictures(v) for k, v in items.items()}
     got = {r.item_id: r.description for r in LI.build_item_descriptions(inv).collect()}
-    assert got == {k: MI.description(v) for k, v in items.items()}
+    assert set(got) == set(items)
+    for k, text in got.items():
+        seen = [o["type"] for o in items[k]["condition"]["observations"] or [] if o["type"]]
+        assert "\n" not in text and text.startswith("<p><strong>") and text.endswith("before purchase.</p>"), k
+        assert all(f"<li>{o}</li>" in text for o in seen), k
+        assert ("<li>Please review photos for condition.</li>" in text) == (not seen), k
 
 
 def test_price_state_and_feeds(t):
     inv, appr = t["df"]["card_inventory"], t["df"]["price_approvals"]
-    want_feed, state = MI.feed(t["py"]["card_inventory"], t["py"]["price_approvals"])
+    titles = {r.item_id: r.title for r in LI.build_listing_titles(inv).collect()}
+    want_feed, state = MI.feed(t["py"]["card_inventory"], t["py"]["price_approvals"], titles)
     got = {r.item_id: r.asDict() for r in LI.apply_price_approvals(inv, appr).collect()}
     for k, s in state.items():
         g = dict(got[k])

@@ -24,11 +24,10 @@ def ctx(spark, data_dir):
 def test_missing_and_duplicates(ctx):
     rows = ctx["rows"]
     want = {}
-    for i, r in enumerate(rows):
-        if r["status"] == "ok":
-            k = M.id_kind(r["doc"])
-            if k:
-                want[(r["file_name"], r["record_no"])] = (i, k)
+    for i, r in enumerate([r for r in rows if r["status"] == "ok"]):
+        k = M.id_kind(r["doc"])
+        if k:
+            want[(r["file_name"], r["record_no"])] = (i, k)
     got = {(r.file_name, r.record_no): (r["index"], r.kind) for r in G.find_missing_item_ids(ctx["mergeable"]).collect()}
     assert got == want
 

@@ -4,7 +4,6 @@ import json
 
 from cardwright.operators import normalize as N
 from cardwright.sources import batches as B
-from tests import model as M
 
 # Made-up raw extraction records covering old names, nulls and wrong types.
 BODIES = [
@@ -21,6 +20,16 @@ BODIES = [
      "pipeline": {"confidence": "Low", "review_required": False}},
 ]
 
+RENAMED = {
+    1: {"card": {"title": "T", "subset": " power surge"}, "ocr": {"front": "A"}, "pipeline": {"batch": "b1", "extractor": "x"},
+        "attributes": {"classification": "Base"}, "entity": {"sport": "Hockey"}, "subjects": [], "notes": ["note"]},
+    2: {"card": None, "attributes": {}, "entity": {}, "subjects": [], "notes": []},
+    3: {"card": {"copyright": "c"}, "attributes": [], "entity": {}, "subjects": [], "notes": []},
+    4: {"card": {}, "attributes": {"classification": "Insert"}, "entity": "x", "subjects": {}, "notes": []},
+    5: {"card": {}, "attributes": {}, "entity": {}, "subjects": "none", "ocr": "flat", "pipeline": None, "notes": []},
+    6: {**BODIES[5], "notes": []},
+}
+
 
 def _raw(spark):
     rows = [("batch0200_raw.json", i + 1, json.dumps(b)) for i, b in enumerate(BODIES)]
@@ -31,10 +40,7 @@ def _raw(spark):
 def test_rename_defaults_and_rejects(spark):
     recs = N.raw_file_records(B.parsed_records(_raw(spark)))
     renamed = {r.record_no: json.loads(r.record) for r in N.rename_old_key_names(recs).collect()}
-    assert renamed == {i + 1: M.rename(b) for i, b in enumerate(BODIES)}
-    assert renamed[1]["card"] == {"title": "T", "subset": " power surge"}
-    assert renamed[1]["ocr"] == {"front": "A"} and renamed[1]["notes"] == ["note"]
-    assert renamed[1]["pipeline"] == {"batch": "b1", "extractor": "x"} and "operations" not in renamed[1]
+    assert renamed == RENAMED
 
     rejected = {r.record_no: (r.problem_key, r.expected) for r in N.reject_malformed_structures(recs).collect()}
     assert rejected == {2: ("card", "object"), 3: ("attributes", "object"), 4: ("entity", "object"),
@@ -53,15 +59,9 @@ def test_normalized_records(spark):
                                  "entry_no int, subset_name string, classification string")
     terms = spark.createDataFrame([("Hockey", "Goalie", "G", 1)], "sport string, phrase string, code string, entry_no int")
     got = {r.record_no: json.loads(r.record) for r in N.normalize_extraction_batches(recs, sets, terms).collect()}
-    sets_py = [{"entry_no": 1, "subset_name": "Power Surge", "classification": "Insert"},
-               {"entry_no": 2, "subset_name": "POWER SURGE", "classification": "Parallel"}]
-    terms_py = [{"sport": "Hockey", "phrase": "Goalie", "code": "G", "entry_no": 1}]
-    want = {}
-    for i, b in enumerate(BODIES):
-        status, v = M.loads(json.dumps(b))
-        if M.generation(v) in ("old_keys", "canonical"):
-            out = M.normalize(v, sets_py, terms_py)
-            if out is not None:
-                want[i + 1] = out
-    assert got == want
-    assert got[1]["attributes"]["classification"] == "Insert" and got[1]["card"]["title"] is None
+    # Only old-key and canonical records with sound sections are normalized.
+    assert got == {
+        1: {**RENAMED[1], "attributes": {"classification": "Insert"},
+            "card": {"title": None, "subset": " power surge", "language": "English", "copyright": None}},
+        6: {**RENAMED[6], "card": {"title": "keep", "language": "English", "copyright": None}},
+    }
