@@ -24,7 +24,9 @@ PROJECTIONS = 120
 # A vector is verified once it lies in this share of the windows; windows grow until this many are.
 COLLISION_SHARE = 0.7
 VERIFIED_SHARE, VERIFIED_LEAST = 0.1, 200
-FIRST_WIDTH, WIDER = 0.9, 1.1  # of the spread of the projected values
+FIRST_WIDTH, WIDER = 1.0, 1.1  # of the spread of the projected values
+# Vectors whose places are compared at a time; their arrays fit the processor's cache.
+CACHED_VECTORS = 1024
 BLOCK_VECTORS, BLOCK_QUERIES = 16_384, 512
 
 
@@ -48,9 +50,9 @@ class SortedProjections:
         order = np.argsort(values, axis=0).T
         self.values = np.take_along_axis(values.T, order, axis=1)
         # Place of each vector in each sorted array.
-        self.places = np.empty(order.shape, np.uint16)
-        np.put_along_axis(self.places, order, np.arange(n, dtype=np.uint16)[None, :], axis=1)
-        self.shifted, self.inside = np.empty_like(self.places), np.empty(self.places.shape, bool)
+        places = np.empty(order.shape, np.uint16)
+        np.put_along_axis(places, order, np.arange(n, dtype=np.uint16)[None, :], axis=1)
+        self.places = [np.ascontiguousarray(places[:, i : i + CACHED_VECTORS]) for i in range(0, n, CACHED_VECTORS)]
         self.width = FIRST_WIDTH * float(values.std()) or 1.0
 
     def candidates(self, queries: np.ndarray, norm: float, least: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -68,10 +70,8 @@ class SortedProjections:
             again = []
             for i, query in enumerate(active.tolist()):
                 low, size = lows[:, i, None].astype(np.uint16), (highs[:, i, None] - lows[:, i, None]).astype(np.uint16)
-                np.subtract(self.places, low, out=self.shifted)
-                np.less(self.shifted, size, out=self.inside)
-                counts = np.add.reduce(self.inside.view(np.uint8), axis=0, dtype=np.uint8)
-                found = np.flatnonzero(counts >= COLLISION_SHARE * PROJECTIONS)
+                counts = [np.add.reduce((places - low < size).view(np.uint8), axis=0, dtype=np.uint8) for places in self.places]
+                found = np.flatnonzero(np.concatenate(counts) >= np.uint8(COLLISION_SHARE * PROJECTIONS))
                 if len(found) >= least:
                     yield query, found
                 else:

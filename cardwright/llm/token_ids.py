@@ -1,7 +1,7 @@
 """Token ids of whole texts, stored as grammar-compressed shards.
 
 Texts are encoded with a public byte-level BPE tokenizer and written in
-ascending ``doc_id`` order.  Each block of about four million ids is compressed
+ascending ``doc_id`` order.  Each block of about two million ids is compressed
 by Re-Pair: the most frequent adjacent id pairs are replaced by new symbols,
 again and again, and the rules are kept with the block.  No rule crosses the end
 of a document, and every symbol's expansion length is stored, so one document
@@ -26,7 +26,7 @@ from cardwright.session import checkpoint_dir
 from cardwright.sources.tables import read_table
 
 END_ID = 0
-BLOCK_IDS = 1 << 22
+BLOCK_IDS = 1 << 21
 # Ids and rule symbols together fit 16 bits; a pair must occur this often in a block to earn a rule.
 SYMBOLS = 1 << 16
 LEAST_PAIRS = 32
@@ -246,7 +246,7 @@ def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_token_index(spark: SparkSession, path: str) -> DataFrame:
     """Per document of the shards: position of its first id among all ids, number of ids and their CRC-32."""
     shards = spark.read.parquet(path)
-    # One row for each block of about four million ids.
+    # One row for each block of about two million ids.
     before = Window.orderBy("first_doc").rowsBetween(Window.unboundedPreceding, -1)
     starts = shards.select("first_doc", F.element_at("id_ends", -1).alias("n")).select(
         "first_doc", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
