@@ -42,8 +42,8 @@ class Encoder:
     """Encodes blocks of texts, asking the tokenizer once for each distinct piece.
 
     The tokenizer's byte-level split always ends a token after a run of letters,
-    before a single space between visible characters, and between a line end and
-    a letter.  Texts are cut where ASCII bytes show such a place, which does not
+    before a single space between visible characters, and after a single line
+    end between a visible character and a letter.  Texts are cut where ASCII bytes show such a place, which does not
     change their ids.
     """
 
@@ -68,7 +68,8 @@ class Encoder:
         cut = np.zeros(len(data), bool)
         before, here, after = data[:-2], data[1:-1], data[2:]
         cut[1:-1] = (here == 32) & _SOLID[before] & _SOLID[after]
-        cut[1:] |= (_LETTER[data[:-1]] & (data[1:] < 128) & ~_LETTER[data[1:]]) | ((data[:-1] == 10) & _LETTER[data[1:]])
+        cut[1:] |= _LETTER[data[:-1]] & (data[1:] < 128) & ~_LETTER[data[1:]]
+        cut[2:] |= _SOLID[before] & (here == 10) & _LETTER[after]
         cut[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))
