@@ -237,6 +237,11 @@ def _compare_surroundings(table: pa.Table) -> pa.Table:
     return pa.table([pa.array(ids), *lists], ["doc_id", "starts", "ends"])
 
 
+def _texts(documents: DataFrame) -> DataFrame:
+    """Ids and texts, always by the same plan, so that Spark shuffles the texts once for both joins with them."""
+    return documents.select("doc_id", "text").where("doc_id is not null")
+
+
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """(doc_id, starts, ends): byte spans covered by 100-byte strings that also start earlier.
 
@@ -245,7 +250,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     without repeats, null and short texts have no row.
     """
     checkpoint_dir(documents.sparkSession)
-    documents = documents.select("doc_id", "text")
+    documents = _texts(documents)
     size = documents.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
     spots = (
         documents.mapInArrow(_anchor_rows(max(1, -(-size // BYTES_PER_GROUP))), "grp bigint, anchors binary, repeats binary")
@@ -263,7 +268,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     )
     whole = spots.select("doc_id", pick(False).alias("at")).where(F.size("at") > 0).select(
         "doc_id", F.transform("at", lambda x: x - REACH).alias("starts"), F.transform("at", lambda x: x + LENGTH).alias("ends"))
-    return whole.unionByName(partial).checkpoint()
+    return whole.unionByName(partial)
 
 
 def _with_removed(documents: DataFrame, build: Callable[[np.ndarray, np.ndarray], tuple], names: list[str], schema: str) -> DataFrame:
@@ -285,7 +290,7 @@ def _with_removed(documents: DataFrame, build: Callable[[np.ndarray, np.ndarray]
                 rows.append(build(text, covered))
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*rows))], ["doc_id", *names]) if rows else batch.select([0])
 
-    return documents.select("doc_id", "text").join(spans, "doc_id", "left").mapInArrow(run, schema)
+    return _texts(documents).join(spans, "doc_id", "left").mapInArrow(run, schema)
 
 
 def _digest(text: np.ndarray, covered: np.ndarray) -> tuple:
@@ -316,7 +321,10 @@ def remove_repeated_text(documents: DataFrame) -> DataFrame:
     Documents that had no text to begin with stay as they are.
     """
     kept = _with_removed(documents, _kept_text, ["kept_text"], "doc_id bigint, kept_text string")
+    # Texts are not shuffled once more beside their shortened form.
+    rest = documents.withColumn("text", F.when(F.col("text").isNotNull(), F.col("text") != ""))
+    joined = rest.join(kept, "doc_id").where("kept_text <> '' or not coalesce(text, false)")
     changed = {"text": F.when(F.col("text").isNotNull(), F.col("kept_text"))}
     if "n_chars" in documents.columns:
         changed["n_chars"] = F.when(F.col("text").isNotNull(), F.length("kept_text").cast(documents.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return documents.join(kept, "doc_id").where("kept_text <> '' or text is null or text = ''").withColumns(changed).select(documents.columns)
+    return joined.withColumns(changed).select(documents.columns)
