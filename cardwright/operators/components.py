@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwright.session import checkpoint_dir
+from cardwright.session import stored
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -14,15 +14,14 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     Links are rewired into stars around ever smaller ids (alternating large
     and small stars), so a chain of n ids needs about log n rounds, and there
     is no limit on rounds.  A round is two keyed aggregations; its result is
-    checkpointed, so plans stay short and lost executors cost one round.
+    stored, so plans stay short and lost executors cost one round.
     Null ids and links from an id to itself only name the id.
     """
-    checkpoint_dir(links.sparkSession)
     pairs = links.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u is not null and v is not null")
-    edges = _downward(pairs).checkpoint()
+    edges = stored(_downward(pairs))
     before = _print(edges)
     while True:
-        edges = _small_star(_large_star(edges)).checkpoint()
+        edges = stored(_small_star(_large_star(edges)))
         now = _print(edges)
         if now == before:
             break
