@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cardwright.llm.text_arrays import U, grams, mix, text_blocks, words
 from cardwright.operators.components import connected_components
-from cardwright.session import checkpoint_dir
+from cardwright.session import stored
 from cardwright.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -197,14 +197,16 @@ def _across_classes(undecided: DataFrame, documents: DataFrame) -> DataFrame:
     few pairs where bands would propose all; no possible pair is lost.
     """
     texts = documents.join(undecided.select("doc_id"), "doc_id", "left_semi")
-    runs = texts.select("doc_id", "text").mapInArrow(_run_rows, "doc_id bigint, run bigint").checkpoint()
+    runs = stored(texts.select("doc_id", "text").mapInArrow(_run_rows, "doc_id bigint, run bigint"))
     common = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     by_doc = Window.partitionBy("doc_id")
-    fronts = (
-        runs.join(common, "run").join(undecided, "doc_id")
+    fronts = stored(
+        runs.join(common, "run").join(undecided.drop("sketch"), "doc_id")
         .withColumn("place", F.col("size") - F.count(F.lit(1)).over(by_doc) + F.row_number().over(by_doc.orderBy("n", "run")))
         .where(F.col("place") <= F.col("size") * (1 - SIMILARITY) + 1 + 1e-6).drop("n")
-    ).checkpoint()
+    )
+    across = fronts.groupBy("run").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    fronts = stored(fronts.join(across.select("run"), "run", "left_semi").join(undecided.select("doc_id", "sketch"), "doc_id"))
     least = F.lit(SIMILARITY / (1 + SIMILARITY)) * (F.col("x.size") + F.col("y.size")) - 1e-6
     return fronts.alias("x").join(
         fronts.alias("y"),
@@ -225,16 +227,15 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     without any word, are alike to nothing and stay alone.  An empty table
     gives an empty result.
     """
-    checkpoint_dir(documents.sparkSession)
     documents = documents.select("doc_id", "text")
-    described = describe(documents).checkpoint()
+    described = stored(describe(documents))
     same = ["print_a", "print_b", "size"]
     folded = described.where("size > 0").groupBy(*same).agg(F.min("doc_id").alias("representative"))
     kept = described.join(folded.select("representative"), F.col("doc_id") == F.col("representative"), "left_semi")
 
     entries = kept.select("doc_id", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    entries = entries.join(shared, "band").checkpoint()
+    entries = stored(entries.join(shared, "band"))
     central = entries.groupBy("doc_id").agg(F.sum("members").alias("reach"))
     hubs = entries.join(central, "doc_id").groupBy("band").agg(
         F.max(F.struct("reach", (-F.col("doc_id")).alias("id"))).alias("hub")).select("band", (-F.col("hub.id")).alias("a"))
@@ -242,18 +243,18 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     sketches = kept.select("doc_id", "size", "sketch")
     spokes = spokes.join(sketches.alias("x"), F.col("a") == F.col("x.doc_id")).join(
         sketches.alias("y"), F.col("b") == F.col("y.doc_id")).where(_plausible("x", "y")).select("a", "b")
-    links = _similar(spokes, documents).checkpoint()
+    links = stored(_similar(spokes, documents))
 
-    classes = connected_components(links, "a", "b").checkpoint()
+    classes = stored(connected_components(links, "a", "b"))
     members = entries.join(classes, F.col("doc_id") == F.col("id"), "left").select(
         "band", "doc_id", F.coalesce("component", "doc_id").alias("class"))
     open_bands = members.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     undecided = members.join(open_bands.select("band"), "band", "left_semi").select("doc_id", "class").distinct()
-    more = _similar(_across_classes(undecided.join(sketches, "doc_id").checkpoint(), documents), documents)
+    more = _similar(_across_classes(stored(undecided.join(sketches, "doc_id")), documents), documents)
 
     classes = connected_components(links.unionByName(more), "a", "b")
-    found = described.join(folded, same, "left").join(classes, F.col("representative") == F.col("id"), "left").select(
-        "doc_id", F.coalesce("component", "representative", "doc_id").alias("class_id")).checkpoint()
+    found = stored(described.join(folded, same, "left").join(classes, F.col("representative") == F.col("id"), "left").select(
+        "doc_id", F.coalesce("component", "representative", "doc_id").alias("class_id")))
     sizes = found.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size"))
     return found.join(sizes, "class_id").select("doc_id", "class_id", "class_size")
 
