@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwright.functions.text import casefold, clean, empty_to_null, ustrip
+from cardwright.functions.text import casefold, clean, empty_to_null, strip_or_null, ustrip
+from cardwright.sources import sinks
 
 # Listing defaults.
 TITLE_MAX_LENGTH = 80
@@ -183,7 +184,8 @@ def unmatched_decisions(inventory: DataFrame, approvals: DataFrame) -> DataFrame
 def priced_listings(inventory: DataFrame, approvals: DataFrame, base: str = DEFAULT_IMAGE_BASE) -> DataFrame:
     """Draft listings with the decision state laid over them."""
     drafts = build_draft_listings(inventory, base).drop("inventory")
-    return drafts.join(apply_price_approvals(inventory, approvals), "item_id", "left")
+    joined = drafts.withColumn("key", strip_key(F.col("item_id"))).join(decision_state(approvals), "key", "left")
+    return joined.select(*drafts.columns, *state_columns())
 
 
 # ---------------------------------------------------------------------------
@@ -252,6 +254,63 @@ def excluded_listings(inventory: DataFrame, approvals: DataFrame, base: str = DE
     return check_export_eligibility(inventory, approvals, base).where(~F.col("eligible"))
 
 
+def plan_feed_changes(inventory: DataFrame, approvals: DataFrame, since: str, base: str = DEFAULT_IMAGE_BASE) -> DataFrame:
+    """What to add, revise or end on the marketplace since the approved feed was last sent.
+
+    The feed of the decisions received before the instant ``since`` is compared
+    with the feed of all decisions, by sku.  ``End`` rows show what was sent.
+    """
+    sent = approvals.where(F.col("received_at") < F.lit(since).cast("timestamp"))
+    old = export_approved_feed(inventory, sent, base).select("sku", F.struct(*FEED_COLUMNS).alias("old"))
+    new = export_approved_feed(inventory, approvals, base).select("sku", F.struct(*FEED_COLUMNS).alias("new"))
+    action = F.when(F.col("old").isNull(), F.lit("Add")).when(F.col("new").isNull(), F.lit("End")).otherwise(F.lit("Revise"))
+    return (
+        old.join(new, "sku", "full_outer").where(~F.col("old").eqNullSafe(F.col("new")))
+        .select(action.alias("action"), F.coalesce("new", "old").alias("row")).select("action", "row.*")
+    )
+
+
+def write_feed_changes(changes: DataFrame, root: str) -> str:
+    """The changes as a CSV feed; readers see it only once it is complete."""
+    return sinks.write_csv_feed(changes, root, changes.columns, "sku")
+
+
+# Marketplace condition of graded cards, and the descriptor types that describe the grading.
+GRADED_CONDITION_ID = 2750
+GRADING_DESCRIPTORS = {"grader": 27501, "grade": 27502, "certification_number": 27503}
+
+
+def _stripped_reports(reports: DataFrame) -> DataFrame:
+    return reports.select("report_id", "graded_at", *[strip_or_null(F.col(c)).alias(c) for c in ("item_id", *GRADING_DESCRIPTORS)])
+
+
+def map_graded_conditions(inventory: DataFrame, reports: DataFrame) -> DataFrame:
+    """Grader, grade and certification number of each professionally graded item, as marketplace descriptors.
+
+    The latest report that names a grader and a grade counts; nothing is taken
+    from older ones.
+    """
+    latest = (
+        _stripped_reports(reports).where("grader is not null and grade is not null").groupBy(F.col("item_id").alias("key"))
+        .agg(F.max(F.struct("graded_at", "report_id", *GRADING_DESCRIPTORS)).alias("r"))
+    )
+    descriptors = F.array(*[F.struct(F.lit(i).alias("descriptor_type_id"), F.col(f"r.{c}").alias("value"))
+                            for c, i in GRADING_DESCRIPTORS.items()])
+    return (
+        inventory.select("item_id", strip_key(F.col("item_id")).alias("key")).join(latest, "key")
+        .select("item_id", F.lit(GRADED_CONDITION_ID).alias("condition_id"), F.inline(descriptors)).where("value is not null")
+    )
+
+
+def unused_grade_reports(inventory: DataFrame, reports: DataFrame) -> DataFrame:
+    """Grade reports that cannot be used, with the reason: no grader or grade, or no such item."""
+    keys = inventory.select(strip_key(F.col("item_id")).alias("item_id"), F.lit(True).alias("known")).distinct()
+    reason = F.when(F.col("grader").isNull() | F.col("grade").isNull(), F.lit("incomplete")).when(
+        F.col("known").isNull(), F.lit("unknown_item"))
+    return _stripped_reports(reports).distinct().join(keys, "item_id", "left").withColumn("reason", reason).where(
+        "reason is not null").drop("known")
+
+
 def map_marketplace_conditions(inventory: DataFrame, approvals: DataFrame) -> DataFrame:
     listings = apply_price_approvals(inventory, approvals)
     condition = listing_condition()

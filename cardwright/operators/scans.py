@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwright.operators.listings import webp_name
+
 FRONT_SUFFIX = "_a"
 BACK_SUFFIX = "_b"
 
@@ -60,6 +62,26 @@ def scan_coverage_report(inventory: DataFrame, scans: DataFrame) -> DataFrame:
     )
 
 
+def plan_picture_uploads(inventory: DataFrame, scans: DataFrame, base: str) -> DataFrame:
+    """The scan to publish under each picture URL that listings use.
+
+    ``status`` is 'ready', 'missing' (no scan with content has that file name)
+    or 'conflict' (different files would replace each other under one URL).
+    """
+    names = F.filter(F.array("images.front.filename", "images.back.filename"), lambda n: n != "")
+    needed = inventory.select("item_id", F.explode(names).alias("name")).select(
+        "item_id", "name", F.concat(F.lit(base.rstrip("/") + "/"), webp_name(F.col("name"))).alias("picture_url"))
+    urls = needed.groupBy("picture_url").agg(
+        F.count_distinct("item_id").alias("items"), F.array_sort(F.collect_set("name")).alias("file_names"))
+    usable = scans.where("byte_size > 0").groupBy(F.col("file_name").alias("only")).agg(
+        F.max(F.struct("scanned_at", "scan_id", "folder")).alias("scan"))
+    status = F.when(F.size("file_names") > 1, F.lit("conflict")).when(F.col("scan").isNull(), F.lit("missing")).otherwise(F.lit("ready"))
+    return (
+        urls.withColumn("only", F.when(F.size("file_names") == 1, F.col("file_names")[0])).join(usable, "only", "left")
+        .select("picture_url", "items", "file_names", status.alias("status"), "scan.scan_id", "scan.folder")
+    )
+
+
 # Reference SQL (DuckDB, tables registered as views) for pairing and coverage.
 PAIR_SCAN_IMAGES_SQL = """
 WITH s AS (

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cardwright.operators import learn, listings, merge, migrate_early, migrate_flat, normalize, portal, quality, scans
 from cardwright.operators import validate
 from cardwright.plans import refresh
-from cardwright.session import configure
+from cardwright.session import configure, stored
 from cardwright.sources import batches
 from cardwright.sources.tables import read_table
 
 DEFAULT_REQUEST = "golden-smoke"
+LAST_FEED_SENT = "2026-07-01 00:00:00 UTC"
 BASE = listings.DEFAULT_IMAGE_BASE
 
 
@@ -31,8 +32,7 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _mergeable(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = _t(spark, data_dir, "raw_records")
-    return merge.mergeable_records(batches.parsed_records(raw), raw)
+    return merge.mergeable_records(_records(spark, data_dir))
 
 
 # --- delivery -------------------------------------------------------------
@@ -175,6 +175,22 @@ def inventory_snapshot_diff(spark, data_dir):
     return merge.inventory_snapshot_diff(old, merge.upsert_inventory_batches(old, _mergeable(spark, data_dir)))
 
 
+def merge_quarantine(spark, data_dir):
+    return merge.merge_quarantine(_mergeable(spark, data_dir))
+
+
+def trace_batches_to_feed(spark, data_dir):
+    upserted = stored(upsert_inventory_batches(spark, data_dir))
+    return quality.trace_batches_to_feed(_t(spark, data_dir, "raw_records"), _mergeable(spark, data_dir), upserted,
+                                         _t(spark, data_dir, "price_approvals"))
+
+
+def measure_extraction_agreement(spark, data_dir):
+    canonical = refresh.canonical_records(
+        _records(spark, data_dir), _t(spark, data_dir, "insert_sets"), _t(spark, data_dir, "position_terms"))
+    return quality.measure_extraction_agreement(canonical, _t(spark, data_dir, "card_inventory"))
+
+
 # --- listings and feeds -------------------------------------------------------------
 
 
@@ -214,6 +230,14 @@ def map_marketplace_conditions(spark, data_dir):
     return listings.map_marketplace_conditions(_inv(spark, data_dir), _t(spark, data_dir, "price_approvals"))
 
 
+def map_graded_conditions(spark, data_dir):
+    return listings.map_graded_conditions(_inv(spark, data_dir), _t(spark, data_dir, "grade_reports"))
+
+
+def plan_feed_changes(spark, data_dir, since: str = LAST_FEED_SENT, base: str = BASE):
+    return listings.plan_feed_changes(_inv(spark, data_dir), _t(spark, data_dir, "price_approvals"), since, base)
+
+
 def map_item_aspects(spark, data_dir):
     return listings.map_item_aspects(_inv(spark, data_dir))
 
@@ -268,6 +292,10 @@ def pair_scan_images(spark, data_dir):
     return scans.pair_scan_images(_t(spark, data_dir, "scan_images"))
 
 
+def plan_picture_uploads(spark, data_dir, base: str = BASE):
+    return scans.plan_picture_uploads(_inv(spark, data_dir), _t(spark, data_dir, "scan_images"), base)
+
+
 def scan_coverage_report(spark, data_dir):
     return scans.scan_coverage_report(_inv(spark, data_dir), _t(spark, data_dir, "scan_images"))
 

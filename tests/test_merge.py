@@ -15,7 +15,7 @@ from tests.conftest import rows_of
 def ctx(spark, data_dir):
     raw = read_table(spark, data_dir, "raw_records")
     recs = B.parsed_records(raw)
-    mergeable = G.mergeable_records(recs, raw).cache()
+    mergeable = G.mergeable_records(recs).cache()
     ing = M.ingest(rows_of(data_dir, "raw_records"))
     rows, order = M.mergeable(ing)
     return {"raw": raw, "recs": recs, "mergeable": mergeable, "rows": rows, "data_dir": data_dir, "spark": spark}
