@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwright.session import checkpoint_dir
+from cardwright.session import stored
 
 #: Fields of a record's header line by ARC version.
 ARC_FIELDS = {
@@ -95,8 +95,7 @@ def write_warc(records: DataFrame, path: str) -> None:
     Of records with equal payloads of 100 bytes or more the one of least
     ``key`` becomes a response, the others revisits of it.
     """
-    checkpoint_dir(records.sparkSession)
-    records = records.checkpoint()
+    records = stored(records)
     size = F.octet_length("payload")
     first = records.where(size >= REVISIT_BYTES).groupBy("digest").agg(
         F.min(F.struct("key", "record_id", "url", "date")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
