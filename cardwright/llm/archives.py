@@ -95,11 +95,16 @@ def write_warc(records: DataFrame, path: str) -> None:
     Of records with equal payloads of 100 bytes or more the one of least
     ``key`` becomes a response, the others revisits of it.
     """
-    records = stored(records)
-    size = F.octet_length("payload")
-    first = records.where(size >= REVISIT_BYTES).groupBy("digest").agg(
+    records = stored(records.withColumn("size", F.octet_length("payload").cast("bigint")))
+    total = records.agg(F.sum(F.col("size") + 1000)).first()[0] or 0
+    files = max(1, -(-total // FILE_BYTES))
+    # Digests are compared without the payloads, which then move once, to their file.
+    repeatable = records.where(F.col("size") >= REVISIT_BYTES).select("digest", "key", "record_id", "url", "date")
+    first = repeatable.groupBy("digest").agg(
         F.min(F.struct("key", "record_id", "url", "date")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    joined = records.join(first, "digest", "left").withColumn("revisit", F.coalesce(F.col("key") > F.col("first.key"), F.lit(False)))
+    revisits = repeatable.join(first, "digest").where(F.col("key") > F.col("first.key")).select("record_id", "first")
+    joined = records.repartition(files, "record_id").join(
+        revisits.repartition(files, "record_id").hint("shuffle_hash"), "record_id", "left").withColumn("revisit", F.col("first").isNotNull())
     block = F.concat("head", F.lit(RECORD_END), F.when(F.col("revisit"), "").otherwise(F.col("payload")))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     record = F.concat(
@@ -113,9 +118,8 @@ def write_warc(records: DataFrame, path: str) -> None:
             line("WARC-Refers-To-Target-URI", F.col("first.url")), line("WARC-Refers-To-Date", F.col("first.date")))).otherwise(""),
         F.lit("Content-Type: application/http; msgtype=response\r\n"),
         line("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"), block)
-    total = records.agg(F.sum(size.cast("bigint") + 1000)).first()[0] or 0
     # The line separator is the pair of line ends that closes a WARC record.
-    joined.select(record.alias("value")).repartition(max(1, -(-total // FILE_BYTES))).write.option("lineSep", RECORD_END).text(path)
+    joined.select(record.alias("value")).write.option("lineSep", RECORD_END).text(path)
 
 
 def parse_warc(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -161,9 +165,10 @@ def read_warc(spark: SparkSession, path: str, key_field: str) -> DataFrame:
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Adds ``refers_to``, the key of the stored response, and fills digest and size of revisits from it."""
-    stored = records.where("refers_to_id is null").select(
+    records = stored(records)
+    responses = records.where("refers_to_id is null").select(
         F.col("record_id").alias("refers_to_id"), F.col("key").alias("refers_to"),
         F.col("payload_digest").alias("stored_digest"), F.col("payload_bytes").alias("stored_bytes"))
-    return records.join(stored, "refers_to_id", "left").select(
+    return records.join(responses, "refers_to_id", "left").select(
         "key", "record_type", "refers_to", F.coalesce("payload_digest", "stored_digest").alias("payload_digest"),
         F.coalesce("payload_bytes", "stored_bytes").alias("payload_bytes"))
