@@ -90,7 +90,7 @@ def arc_records(archives: DataFrame, key_field: str) -> DataFrame:
 
 
 def write_warc(records: DataFrame, path: str) -> None:
-    """Writes records as WARC 1.1 files of about 16 MB into the new folder ``path``.
+    """Writes records as gzip-compressed WARC 1.1 files of about 16 MB of text into the new folder ``path``.
 
     Of records with equal payloads of 100 bytes or more the one of least
     ``key`` becomes a response, the others revisits of it.
@@ -119,11 +119,13 @@ def write_warc(records: DataFrame, path: str) -> None:
         F.lit("Content-Type: application/http; msgtype=response\r\n"),
         line("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"), block)
     # The line separator is the pair of line ends that closes a WARC record.
-    joined.select(record.alias("value")).write.option("lineSep", RECORD_END).text(path)
+    joined.select(record.alias("value")).write.options(lineSep=RECORD_END, compression="gzip").text(path)
 
 
 def parse_warc(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """(header fields, block) of each record; blocks are cut by their declared length."""
+    """(header fields, block) of each record of a plain or gzip file; blocks are cut by their declared length."""
+    if content[:2] == b"\x1f\x8b":
+        content = gzip.decompress(content)
     at = 0
     while at < len(content):
         stop = content.index(b"\r\n\r\n", at)
