@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -44,7 +45,7 @@ class Encoder:
     The tokenizer's byte-level split always ends a token after a run of letters,
     before a single space between visible characters, and after a single line
     end between a visible character and a letter.  Texts are cut where ASCII bytes show such a place, which does not
-    change their ids.
+    change their ids.  An added token such as ``<|endoftext|>`` that stands in a text is one piece.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -52,7 +53,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        added = sorted((t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.added = re.compile(b"|".join(map(re.escape, added))) if added else None
         self._forget()
 
     def _forget(self) -> None:
@@ -60,6 +62,17 @@ class Encoder:
         self.ends = np.zeros(1, np.int64)
         self.ids = np.empty(0, np.int32)
 
+    def _cut_added(self, raw: bytes, offsets: np.ndarray, cut: np.ndarray) -> None:
+        """Makes every added token that stands inside one text a piece of its own."""
+        if self.added is None or not self.added.search(raw):
+            return
+        edges = offsets.tolist()
+        for a, b in zip(edges, edges[1:]):
+            for found in self.added.finditer(raw, a, b):
+                cut[found.start() : found.end()] = False
+                cut[found.start()] = True
+                cut[found.end() : found.end() + 1] = True
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts back to back, number of ids of each text)."""
         n = len(offsets) - 1
@@ -70,6 +83,8 @@ class Encoder:
         cut[1:-1] = (here == 32) & _SOLID[before] & _SOLID[after]
         cut[1:] |= _LETTER[data[:-1]] & (data[1:] < 128) & ~_LETTER[data[1:]]
         cut[2:] |= _SOLID[before] & (here == 10) & _LETTER[after]
+        raw = data.tobytes()
+        self._cut_added(raw, offsets, cut)
         cut[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))
@@ -79,7 +94,6 @@ class Encoder:
         slots = np.array([self.slots.get(k, -1) for k in keys.tolist()], np.int64)
         new = np.flatnonzero(slots < 0)
         if len(new):
-            raw = data.tobytes()
             texts = [raw[a:b].decode("utf-8") for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
             found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             slots[new] = np.arange(len(new)) + len(self.ends) - 1

@@ -118,7 +118,6 @@ def test_token_shards_give_the_tokenizers_ids(spark, documents, texts, empty, sc
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     token_ids.write_token_shards(documents, TOKENIZER, f"{scratch_dir}/shards")
     got = {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in token_ids.read_token_index(spark, f"{scratch_dir}/shards").collect()}
     start, all_ids = 0, {}
@@ -132,6 +131,19 @@ def test_token_shards_give_the_tokenizers_ids(spark, documents, texts, empty, sc
     assert token_ids.token_counts(empty, TOKENIZER).count() == 0
 
 
+def test_added_tokens_in_texts_keep_their_id():
+    from tokenizers import Tokenizer
+
+    end = "<|endoftext|>"
+    texts = [f"x {end} y", f"a{end}{end}\nb  {end}  c", f"{end}", "<|endof", "text|> z", f"é{end}é 1 {end[:-1]} {end}", "", f"!\n{end}s 's"]
+    raw = [t.encode() for t in texts]
+    ids, sizes = token_ids.Encoder(TOKENIZER).encode(
+        np.frombuffer(b"".join(raw), np.uint8), np.append(0, np.cumsum([len(t) for t in raw])))
+    want = [Tokenizer.from_file(TOKENIZER).encode(t, add_special_tokens=False).ids for t in texts]
+    assert want[0] == [87, 220, 50256, 331]
+    assert sizes.tolist() == [len(x) for x in want] and ids.tolist() == [i for x in want for i in x]
+
+
 def test_grammar_round_trip():
     ids = np.tile(np.random.default_rng(5).integers(0, 50, 700), 60).astype(np.int32)
     ends = np.array([0, 0, 700, 701, len(ids)])
