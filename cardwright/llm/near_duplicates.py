@@ -260,9 +260,14 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """``documents`` with only the document of least doc_id of each near-duplicate class."""
-    classes = near_duplicate_classes(documents)
-    return documents.join(classes.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
+    """``documents`` with only the document of least doc_id of each near-duplicate class.
+
+    Documents without doc_id are not compared and all stay.
+    """
+    named = documents.where("doc_id is not null")
+    classes = near_duplicate_classes(named)
+    return named.join(classes.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi").unionByName(
+        documents.where("doc_id is null"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import os
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,13 +95,15 @@ def pack_documents(counts: DataFrame, lengths: Sequence[int] = LENGTHS) -> DataF
     ).checkpoint()
     groups = max(1, round(pieces.count() / PIECES_PER_GROUP))
 
-    def place(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "piece"], ignore_index=True)
-        sequence, offset, length = pack(rows["n_tokens"].to_numpy(), lengths)
-        return rows.assign(sequence_id=rows["grp"] * (1 << 32) + sequence, sequence_offset=offset,
-                           sequence_length=length).drop(columns="grp")
+    def place(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
+        sequence, offset, length = pack(rows.column("n_tokens").to_numpy(), lengths)
+        placed = {"sequence_id": rows.column("grp").to_numpy() * (1 << 32) + sequence, "sequence_offset": offset, "sequence_length": length}
+        for name, values in placed.items():
+            rows = rows.append_column(name, pa.array(values))
+        return rows.drop_columns("grp")
 
-    return pieces.withColumn("grp", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))).groupBy("grp").applyInPandas(
+    return pieces.withColumn("grp", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))).groupBy("grp").applyInArrow(
         place, "doc_id bigint, piece int, first_token bigint, n_tokens bigint, sequence_id bigint, sequence_offset bigint, sequence_length bigint")
 
 

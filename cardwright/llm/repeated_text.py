@@ -272,7 +272,10 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
 
 
 def _with_removed(documents: DataFrame, build: Callable[[np.ndarray, np.ndarray], tuple], names: list[str], schema: str) -> DataFrame:
-    """Calls ``build`` with the bytes of each text and which of them are repeated."""
+    """Calls ``build`` with the bytes of each text and which of them are repeated.
+
+    Texts without doc_id have no place in the order of documents, so nothing in them counts as repeated.
+    """
     spans = repeated_spans(documents).groupBy("doc_id").agg(
         *[F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ends")])
 
@@ -290,7 +293,8 @@ def _with_removed(documents: DataFrame, build: Callable[[np.ndarray, np.ndarray]
                 rows.append(build(text, covered))
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*rows))], ["doc_id", *names]) if rows else batch.select([0])
 
-    return _texts(documents).join(spans, "doc_id", "left").mapInArrow(run, schema)
+    unnamed = documents.select("doc_id", "text").where("doc_id is null")
+    return _texts(documents).join(spans, "doc_id", "left").unionByName(unnamed, allowMissingColumns=True).mapInArrow(run, schema)
 
 
 def _digest(text: np.ndarray, covered: np.ndarray) -> tuple:
@@ -318,7 +322,7 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_text(documents: DataFrame) -> DataFrame:
     """``documents`` with repeated text cut out of ``text`` and ``n_chars`` counted anew; documents left empty go.
 
-    Documents that had no text to begin with stay as they are.
+    Documents that had no text to begin with, or have no doc_id, stay as they are.
     """
     kept = _with_removed(documents, _kept_text, ["kept_text"], "doc_id bigint, kept_text string")
     # Texts are not shuffled once more beside their shortened form.
@@ -327,4 +331,4 @@ def remove_repeated_text(documents: DataFrame) -> DataFrame:
     changed = {"text": F.when(F.col("text").isNotNull(), F.col("kept_text"))}
     if "n_chars" in documents.columns:
         changed["n_chars"] = F.when(F.col("text").isNotNull(), F.length("kept_text").cast(documents.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return joined.withColumns(changed).select(documents.columns)
+    return joined.withColumns(changed).select(documents.columns).unionByName(documents.where("doc_id is null"))

@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -195,16 +196,16 @@ def expand(symbols: np.ndarray, rules: np.ndarray, base: int) -> np.ndarray:
     return x
 
 
-SHARD_SCHEMA = ("first_doc bigint, doc_ids array<bigint>, id_ends array<bigint>, symbol_ends array<bigint>, "
+SHARD_SCHEMA = ("block bigint, doc_ids array<bigint>, id_ends array<bigint>, symbol_ends array<bigint>, "
                 "base int, rules binary, lengths binary, symbols binary")
 
 
-def _shard(doc_ids: list, ids: list[np.ndarray], sizes: list[np.ndarray]) -> pa.RecordBatch:
+def _shard(block: int, doc_ids: list, ids: list[np.ndarray], sizes: list[np.ndarray]) -> pa.RecordBatch:
     ends = np.cumsum(np.concatenate(sizes))
     flat = np.concatenate(ids)
     symbols, rules, symbol_ends = compress(flat, ends)
     base = int(flat.max(initial=0)) + 1
-    row = {"first_doc": doc_ids[0], "doc_ids": doc_ids, "id_ends": ends, "symbol_ends": symbol_ends, "base": base,
+    row = {"block": block, "doc_ids": doc_ids, "id_ends": ends, "symbol_ends": symbol_ends, "base": base,
            "rules": rules.astype("<u2").tobytes(), "lengths": expansion_lengths(rules, base)[base:].astype("<u4").tobytes(),
            "symbols": symbols.astype("<u2").tobytes()}
     kinds = [pa.int64(), *[pa.list_(pa.int64())] * 3, pa.int32(), *[pa.binary()] * 3]
@@ -214,6 +215,7 @@ def _shard(doc_ids: list, ids: list[np.ndarray], sizes: list[np.ndarray]) -> pa.
 def write_token_shards(documents: DataFrame, tokenizer_file: str, path: str) -> None:
     """Encodes every text, ends it with id 0 and writes compressed shards in ascending doc_id order.
 
+    Blocks are numbered in that order; documents without doc_id come first.
     Null texts count as empty and hold the end id alone.  Ids above 65,535
     do not fit the format.  ``path`` must not exist yet.
     """
@@ -221,6 +223,7 @@ def write_token_shards(documents: DataFrame, tokenizer_file: str, path: str) ->
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_file)
         doc_ids, ids, sizes, held = [], [], [], 0
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for row, end, data, offsets in text_blocks(batch.column(1)):
                 found, n = encoder.encode(data, offsets)
@@ -229,10 +232,11 @@ def write_token_shards(documents: DataFrame, tokenizer_file: str, path: str) ->
                 doc_ids += batch.column(0).slice(row, end - row).to_pylist()
                 held += len(ids[-1])
                 if held >= BLOCK_IDS:
-                    yield _shard(doc_ids, ids, sizes)
+                    yield _shard(block, doc_ids, ids, sizes)
                     doc_ids, ids, sizes, held = [], [], [], 0
+                    block += 1
         if doc_ids:
-            yield _shard(doc_ids, ids, sizes)
+            yield _shard(block, doc_ids, ids, sizes)
 
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(encode, SHARD_SCHEMA).write.parquet(path)
@@ -254,19 +258,19 @@ def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = [0, *shard["id_ends"]]
             crc = [zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x, pa.int64()) for x in ([shard["first_doc"]] * len(crc), shard["doc_ids"], ends[:-1], np.diff(ends), crc)],
-                ["first_doc", "doc_id", "within", "n_tokens", "ids_crc32"])
+                [pa.array(x, pa.int64()) for x in ([shard["block"]] * len(crc), shard["doc_ids"], ends[:-1], np.diff(ends), crc)],
+                ["block", "doc_id", "within", "n_tokens", "ids_crc32"])
 
 
 def read_token_index(spark: SparkSession, path: str) -> DataFrame:
     """Per document of the shards: position of its first id among all ids, number of ids and their CRC-32."""
     shards = spark.read.parquet(path)
     # One row for each block of about two million ids.
-    before = Window.orderBy("first_doc").rowsBetween(Window.unboundedPreceding, -1)
-    starts = shards.select("first_doc", F.element_at("id_ends", -1).alias("n")).select(
-        "first_doc", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    rows = shards.mapInArrow(_checksums, "first_doc bigint, doc_id bigint, within bigint, n_tokens bigint, ids_crc32 bigint")
-    return rows.join(starts, "first_doc").select(
+    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = shards.select("block", F.element_at("id_ends", -1).alias("n")).select(
+        "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    rows = shards.mapInArrow(_checksums, "block bigint, doc_id bigint, within bigint, n_tokens bigint, ids_crc32 bigint")
+    return rows.join(starts, "block").select(
         "doc_id", (F.col("before") + F.col("within")).alias("start"), "n_tokens", "ids_crc32")
 
 

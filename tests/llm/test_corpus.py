@@ -131,6 +131,22 @@ def test_token_shards_give_the_tokenizers_ids(spark, documents, texts, empty, sc
     assert token_ids.token_counts(empty, TOKENIZER).count() == 0
 
 
+def test_documents_without_id_cost_no_others(spark, scratch_dir):
+    texts = made_up(6, 12)
+    rows = [(None, texts[0]), (None, texts[0]), (1, texts[0]), (2, texts[0]), (3, texts[1]), (1 << 60 | 1, texts[2])]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    token_ids.write_token_shards(table, TOKENIZER, f"{scratch_dir}/shards")
+    index = token_ids.read_token_index(spark, f"{scratch_dir}/shards").orderBy("start").collect()
+    assert [r.doc_id for r in index] == [r[0] for r in rows]
+    assert [r.start for r in index] == [0, *np.cumsum([r.n_tokens for r in index])[:-1]]
+    order = lambda found: sorted((r.doc_id or 0, r.text) for r in found.select("doc_id", "text").collect())
+    kept = [(r[0] or 0, r[1]) for r in rows if r[0] != 2]
+    assert order(near_duplicates.keep_one_of_each(table)) == kept
+    assert order(repeated_text.remove_repeated_text(table)) == kept
+    packed = packing.pack_texts(table).collect()
+    assert sorted(r.doc_id or 0 for r in packed) == [r[0] or 0 for r in rows]
+
+
 def test_added_tokens_in_texts_keep_their_id():
     from tokenizers import Tokenizer
 
