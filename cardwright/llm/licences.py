@@ -4,7 +4,9 @@ All rolling pairs of words of a document are joined with the pairs of words of
 the notice templates.  A match votes for the diagonal "place in the document
 minus place in the template".  A diagonal with all votes of a template is an
 exact occurrence; for longer notices, neighbouring diagonals are merged, so
-that an added or dropped word does not hide them.  Everything is Spark SQL.
+that an added or dropped word does not hide them.  A merged band counts only as
+far as different pairs of the notice follow each other in order, close together.
+Everything is Spark SQL.
 """
 
 from __future__ import annotations
@@ -44,6 +46,15 @@ def _templates(spark: SparkSession) -> DataFrame:
     return table.withColumn("hash", F.xxhash64(one, two)).drop("pair")
 
 
+def _in_order(positions: Column, pairs: Column) -> Column:
+    """Length of the longest increasing run of template positions that can be picked from ``positions`` in order."""
+    longest = F.aggregate(  # entry i: longest run that ends at position i
+        positions, F.array_repeat(F.lit(0), pairs.cast("int")),
+        lambda ends, at: F.transform(ends, lambda n, i: F.when(
+            i == at, F.coalesce(F.array_max(F.slice(ends, F.lit(1), at)), F.lit(0)) + 1).otherwise(n)))
+    return F.array_max(longest)
+
+
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER), BETWEEN_WORDS), "")
 
@@ -60,14 +71,22 @@ def licence_labels(documents: DataFrame) -> DataFrame:
     pairs = words.select("doc_id", F.posexplode(
         F.zip_with("words", F.slice("words", F.lit(2), F.greatest(F.size("words") - 1, F.lit(0))), lambda a, b: F.xxhash64(a, b))).alias("place", "hash"))
     votes = pairs.join(F.broadcast(_templates(spark)), "hash").groupBy(
-        "doc_id", "template", "label", "exact", "pairs", (F.col("place") - F.col("at")).alias("diagonal")).agg(F.count(F.lit(1)).alias("votes"))
+        "doc_id", "template", "label", "exact", "pairs", (F.col("place") - F.col("at")).alias("diagonal")).agg(
+        F.count(F.lit(1)).alias("votes"), F.sum(F.expr("shiftleft(1L, at)")).alias("positions"))
     along = Window.partitionBy("doc_id", "template").orderBy("diagonal")
+    band = Window.partitionBy("doc_id", "template", "band")
+    # Each pair that an added or dropped word breaks may move the rest by DRIFT.
+    reach = lambda pairs: pairs - 1 + DRIFT * F.floor((1 - LEAST_SHARE) * pairs)
+    longest = max(len(t.split()) for t in NOTICES) * (1 + DRIFT)
     merged = (
         votes.where("not exact").withColumn("new", (F.col("diagonal") - F.lag("diagonal", 1, -(1 << 30)).over(along) > DRIFT).cast("int"))
-        .withColumn("band", F.sum("new").over(along)).groupBy("doc_id", "template", "label", "pairs", "band")
-        .agg(F.sum("votes").alias("votes")).where(F.col("votes") >= LEAST_SHARE * F.col("pairs"))
-        .select("doc_id", "label", F.lit(False).alias("exact"), F.lit(None).cast("int").alias("diagonal"),
-                F.least(F.lit(1.0), F.col("votes") / F.col("pairs")).alias("share"))
+        .withColumn("band", F.sum("new").over(along)).withColumn("all", F.sum("votes").over(band)).where(F.col("all") >= LEAST_SHARE * F.col("pairs"))
+        .withColumn("at", F.expr("explode(filter(sequence(0, pairs - 1), i -> shiftright(positions, i) & 1 = 1))"))
+        .withColumn("place", F.col("diagonal") + F.col("at"))
+        .withColumn("near", F.collect_list(F.struct("place", "at")).over(band.orderBy("place").rangeBetween(0, longest)))
+        .withColumn("near", F.filter("near", lambda x: x["place"] - F.col("place") <= reach(F.col("pairs"))))
+        .withColumn("found", _in_order(F.transform("near", lambda x: x["at"]), F.col("pairs"))).where(F.col("found") >= LEAST_SHARE * F.col("pairs"))
+        .select("doc_id", "label", F.lit(False).alias("exact"), F.lit(None).cast("int").alias("diagonal"), (F.col("found") / F.col("pairs")).alias("share"))
     )
     exact = votes.where("exact and votes = pairs").select("doc_id", "label", "exact", "diagonal", F.lit(1.0).alias("share"))
     labels = lambda of: F.array_join(F.array_sort(F.collect_set(of)), ",")

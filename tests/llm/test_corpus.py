@@ -253,6 +253,15 @@ def test_licences(spark):
     assert got[6].labels == "mit" and 0 < got[6].score < 1 and got[3].score == 0 and got[1].n_words == 10
 
 
+def test_licence_notices_need_their_words_in_order(spark):
+    apache = "licensed under the apache license version 2.0"
+    rows = [(1, "2.0 " * 5, "", 0), (2, "4.0 " * 9, "", 0), (3, apache, "apache-2.0", 1), (4, f"{'2.0 ' * 50}{apache} {'2.0 ' * 50}", "apache-2.0", 1),
+            (5, apache.replace("license", "software license"), "apache-2.0", 6 / 7), (6, "version 2.0 apache license version the apache under the licensed under", "", 0),
+            (7, apache.replace("the", "the well known"), "apache-2.0", 6 / 7)]
+    got = licences.licence_labels(spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.labels, round(r.score, 6)) for r in got} == {i: (labels, round(score, 6)) for i, _, labels, score in rows}
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(10)
     vectors = rng.standard_normal((900, 12)) * rng.uniform(0.5, 2, (900, 1))
