@@ -6,7 +6,10 @@ about one for 35 bytes.  Where the whole surroundings of an anchor occurred
 before, all of them are repeated.  Where only a part may have, at the ends of a
 shared passage, the surroundings are put into a suffix array: only suffixes
 smaller than their successors are sorted directly, the others follow by bucket
-scans, and neighbours with a common prefix of 100 bytes are the repeats.
+scans, and neighbours with a common prefix of 100 bytes are the repeats.  Where
+very many surroundings share one anchor, as around a footer of countless
+documents, their 100-byte strings are spread by hash instead, so that no task
+has to hold them all.
 """
 
 from __future__ import annotations
@@ -30,10 +33,15 @@ HALF = REACH // 2
 # Bytes of text whose anchors meet in one task, and surroundings that one suffix array covers.
 BYTES_PER_GROUP = 32 << 20
 SURROUNDINGS_PER_GROUP = 10_000
+# Anchors with more different surroundings than this are compared string by string.
+CROWDED = 10_000
 FLUSH_ANCHORS = 1 << 20
 
 _ROW = np.dtype([("anchor", "<u8"), ("around", "<u8"), ("doc", "<i8"), ("at", "<i4")])
 _SPOT = np.dtype([("doc", "<i8"), ("at", "<i4")])
+_SPOTS = "doc_id bigint, at array<int>, kind array<tinyint>"
+# What is known of a spot: all around it is repeated, or a part may be.
+REPEATED, BORDER, CROWDED_BORDER = range(3)
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -66,10 +74,10 @@ def _sliding(least: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
-def _anchor_rows(groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _packed(found: Iterator[np.ndarray], groups: int) -> Iterator[pa.RecordBatch]:
     """Packed anchors by group; of equal surroundings in one task only the first goes on to be compared."""
 
-    def packed(rows: np.ndarray) -> pa.RecordBatch:
+    def pack(rows: np.ndarray) -> pa.RecordBatch:
         rows = rows[np.lexsort((rows["at"], rows["doc"], rows["around"], rows["anchor"]))]
         first = _changes(rows["anchor"]) | _changes(rows["around"])
         parts = []
@@ -80,23 +88,46 @@ def _anchor_rows(groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
             parts.append([kept[a:b].tobytes() for a, b in zip(edges, edges[1:])])
         return pa.RecordBatch.from_arrays([pa.array(np.arange(groups)), *[pa.array(p, pa.binary()) for p in parts]], ["grp", "anchors", "repeats"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, count = [], 0
+    held, count = [], 0
+    for rows in found:
+        held.append(rows)
+        count += len(rows)
+        if count >= FLUSH_ANCHORS:
+            yield pack(np.concatenate(held))
+            held, count = [], 0
+    if count:
+        yield pack(np.concatenate(held))
+
+
+def _anchor_rows(groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Packed anchors of all texts."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for row, _, data, offsets in text_blocks(batch.column(1)):
                 owner, at, hashes, around = anchors(data, offsets)
                 found = np.empty(len(at), _ROW)
                 found["anchor"], found["around"], found["doc"], found["at"] = hashes, around, ids[row + owner], at - offsets[owner]
-                held.append(found)
-                count += len(found)
-                if count >= FLUSH_ANCHORS:
-                    yield packed(np.concatenate(held))
-                    held, count = [], 0
-        if count:
-            yield packed(np.concatenate(held))
+                yield found
 
-    return run
+    return lambda batches: _packed(rows(batches), groups)
+
+
+def _string_rows(groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Packed 100-byte strings around the given anchors, each as an anchor without surroundings."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                text = np.frombuffer((batch.column(1)[i].as_py() or "").encode(), np.uint8)
+                start = np.unique(batch.column(2)[i].values.to_numpy()[:, None] - np.arange(REACH + 1))
+                start = start[(start >= 0) & (start + LENGTH <= len(text))]
+                found = np.zeros(len(start), _ROW)
+                found["anchor"], found["doc"], found["at"] = span_hashes(byte_sums(text), start, start + LENGTH), batch.column(0)[i].as_py(), start
+                yield found
+
+    return lambda batches: _packed(rows(batches), groups)
 
 
 def _changes(values: np.ndarray) -> np.ndarray:
@@ -112,7 +143,7 @@ def _lists(doc: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[pa.L
     return doc[first], [pa.ListArray.from_arrays(edges, pa.array(c)) for c in columns]
 
 
-def _compare_anchors(table: pa.Table) -> pa.Table:
+def _compare_anchors(table: pa.Table, crowded: int = CROWDED) -> pa.Table:
     """Spots whose surroundings occurred before, and spots that share only the anchor with others."""
     rows = np.frombuffer(b"".join(table.column("anchors").to_pylist()), _ROW)
     spots = np.frombuffer(b"".join(table.column("repeats").to_pylist()), _SPOT)
@@ -124,13 +155,15 @@ def _compare_anchors(table: pa.Table) -> pa.Table:
     group = _changes(rows["anchor"])
     new = group | _changes(rows["around"])
     which = np.cumsum(group) - 1
-    border = new & (np.bincount(which, new)[which] > 1) if len(rows) else new
+    different = np.bincount(which, new)[which] if len(rows) else np.zeros(0)
+    border = new & (different > 1)
     doc = np.concatenate([spots["doc"], rows["doc"][~new], rows["doc"][border]])
     at = np.concatenate([spots["at"], rows["at"][~new], rows["at"][border]])
-    kind = np.arange(len(doc)) >= len(doc) - int(border.sum())
+    kind = np.full(len(doc), REPEATED, np.int8)
+    kind[len(doc) - int(border.sum()) :] = np.where(different[border] > crowded, CROWDED_BORDER, BORDER)
     order = np.argsort(doc, kind="stable")
     docs, lists = _lists(doc[order], at[order], kind[order])
-    return pa.table([pa.array(docs), *lists], ["doc_id", "at", "border"])
+    return pa.table([pa.array(docs), *lists], ["doc_id", "at", "kind"])
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,7 +275,7 @@ def _texts(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").where("doc_id is not null")
 
 
-def repeated_spans(documents: DataFrame) -> DataFrame:
+def repeated_spans(documents: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """(doc_id, starts, ends): byte spans covered by 100-byte strings that also start earlier.
 
     Earlier means a smaller doc_id, or a smaller start in the same document;
@@ -252,23 +285,35 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     checkpoint_dir(documents.sparkSession)
     documents = _texts(documents)
     size = documents.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
+    compare = lambda table: _compare_anchors(table, crowded)
     spots = (
         documents.mapInArrow(_anchor_rows(max(1, -(-size // BYTES_PER_GROUP))), "grp bigint, anchors binary, repeats binary")
-        .groupBy("grp").applyInArrow(_compare_anchors, "doc_id bigint, at array<int>, border array<boolean>")
+        .groupBy("grp").applyInArrow(compare, _SPOTS)
     ).checkpoint()
-    pick = lambda border: F.transform(F.filter(F.arrays_zip("at", "border"), lambda x: x["border"] == F.lit(border)), lambda x: x["at"].cast("bigint"))
-    borders = spots.select("doc_id", pick(True).alias("at")).where(F.size("at") > 0)
-    groups = max(1, (borders.agg(F.sum(F.size("at"))).first()[0] or 0) * 2 // SURROUNDINGS_PER_GROUP)
-    by_doc = borders.groupBy("doc_id").agg(F.flatten(F.collect_list("at")).alias("at"))
+    pick = lambda kind: F.transform(F.filter(F.arrays_zip("at", "kind"), lambda x: x["kind"] == F.lit(kind)), lambda x: x["at"].cast("bigint"))
+    of_kind = lambda kind: spots.select("doc_id", pick(kind).alias("at")).where(F.size("at") > 0)
+    n_border, n_crowded = (n or 0 for n in spots.agg(*[F.sum(F.size(pick(kind))) for kind in (BORDER, CROWDED_BORDER)]).first())
+    groups = max(1, n_border * 2 // SURROUNDINGS_PER_GROUP)
+
+    def with_texts(kind: int) -> DataFrame:
+        by_doc = of_kind(kind).groupBy("doc_id").agg(F.flatten(F.collect_list("at")).alias("at"))
+        return documents.join(by_doc, "doc_id").select("doc_id", "text", "at")
+
     partial = (
-        documents.join(by_doc, "doc_id").select("doc_id", "text", "at")
+        with_texts(BORDER)
         .mapInArrow(_surroundings, "key bigint, doc_id bigint, start bigint, piece binary")
         .groupBy(F.pmod("key", F.lit(groups)).alias("grp"))
         .applyInArrow(_compare_surroundings, "doc_id bigint, starts array<bigint>, ends array<bigint>")
     )
-    whole = spots.select("doc_id", pick(False).alias("at")).where(F.size("at") > 0).select(
+    whole = of_kind(REPEATED).select(
         "doc_id", F.transform("at", lambda x: x - REACH).alias("starts"), F.transform("at", lambda x: x + LENGTH).alias("ends"))
-    return whole.unionByName(partial)
+    found = whole.unionByName(partial)
+    if n_crowded:
+        strings = with_texts(CROWDED_BORDER).mapInArrow(
+            _string_rows(-(-n_crowded * (REACH + 1) // FLUSH_ANCHORS)), "grp bigint, anchors binary, repeats binary")
+        again = strings.groupBy("grp").applyInArrow(compare, _SPOTS).select("doc_id", F.transform("at", lambda x: x.cast("bigint")).alias("starts"))
+        found = found.unionByName(again.withColumn("ends", F.transform("starts", lambda x: x + LENGTH)))
+    return found
 
 
 def _with_removed(documents: DataFrame, build: Callable[[np.ndarray, np.ndarray], tuple], names: list[str], schema: str) -> DataFrame:

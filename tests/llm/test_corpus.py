@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cardwright.llm import (
@@ -106,6 +107,35 @@ def test_repeated_text_matches_direct_search(documents, texts, empty):
     assert repeated_text.remove_repeated_text(empty).count() == 0
 
 
+def test_crowded_passages_match_direct_search(spark):
+    footer, rng = made_up(1, 14, 40)[0], random.Random(15)
+    sides = made_up(12, 16, 12)
+    texts = [f"{rng.choice(sides)} {i if i % 3 else ''} {footer} {i if i % 4 else ''} {rng.choice(sides)}" for i in range(60)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    seen, want = set(), {}
+    for i, t in enumerate(texts):
+        raw = t.encode()
+        for j in range(len(raw) - 99):
+            if raw[j : j + 100] in seen:
+                want.setdefault(i, set()).update(range(j, j + 100))
+            seen.add(raw[j : j + 100])
+    for crowded in (2, 20, 1000):
+        got = {}
+        for r in repeated_text.repeated_spans(table, crowded).collect():
+            for a, b in zip(r.starts, r.ends):
+                got.setdefault(r.doc_id, set()).update(range(max(a, 0), min(b, len(texts[r.doc_id].encode()))))
+        assert got == want, crowded
+
+
+def test_no_task_gets_all_surroundings_of_a_crowded_anchor():
+    n = repeated_text.CROWDED + 1
+    rows = np.zeros(n + 2, repeated_text._ROW)
+    rows["anchor"][n:], rows["around"], rows["doc"] = 1, np.arange(n + 2), np.arange(n + 2)
+    spots = repeated_text._compare_anchors(pa.table({"anchors": [rows.tobytes()], "repeats": [b""]}))
+    for_suffix_arrays = [doc for doc, kinds in zip(*(spots.column(i).to_pylist() for i in (0, 2))) if repeated_text.BORDER in kinds]
+    assert for_suffix_arrays == [n, n + 1]
+
+
 def test_suffix_array_is_sorted():
     text = np.frombuffer(b"banana bandana ababab" * 3, np.uint8)
     text = np.append(text, np.uint8(0))
