@@ -35,7 +35,7 @@ def _pack(table: pa.Table) -> pa.Table:
     order = np.argsort(ids)
     vectors = table.column("embedding").combine_chunks()
     flat = vectors.flatten().to_numpy().astype("<f8").reshape(len(ids), -1)[order]
-    return pa.table({"grp": table.column("grp")[:1], "ids": [ids[order].astype("<i8").tobytes()], "vectors": [flat.tobytes()]})
+    return pa.table({"size": table.column("size")[:1], "grp": table.column("grp")[:1], "ids": [ids[order].astype("<i8").tobytes()], "vectors": [flat.tobytes()]})
 
 
 class SortedProjections:
@@ -79,10 +79,11 @@ class SortedProjections:
             active, width = np.array(again, np.int64), width * WIDER
 
 
-def _search(norm: float, k: int):
+def _search(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
+                norm = row["norm"]
                 ids, query_ids = (np.frombuffer(row[c], "<i8") for c in ("ids", "query_ids"))
                 vectors = np.frombuffer(row["vectors"], "<f8").reshape(len(ids), -1)
                 queries = np.frombuffer(row["queries"], "<f8").reshape(len(query_ids), -1)
@@ -109,29 +110,31 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS)
 
     Both tables have ``vec_id`` (unique) and ``embedding`` (array of floats).
     A vector never is its own neighbour.  Null and zero vectors, and vectors
-    with a null, NaN or infinite component or of another length than the
-    longest, take no part.  Equal scores are ranked by ``vec_id``.  Every query block meets
-    every vector block in a task of its own, so memory stays the same however
-    large the tables are.  Returns ``query_id``, ``rank`` (from 1), ``vec_id``
+    with a null, NaN or infinite component, take no part.  Vectors of different
+    lengths have no inner product, so each length is searched by itself.  Equal
+    scores are ranked by ``vec_id``.  Every query block meets every vector block
+    of its length in a task of its own, so memory stays the same however large
+    the tables are.  Returns ``query_id``, ``rank`` (from 1), ``vec_id``
     and ``score``.
     """
     checkpoint_dir(vectors.sparkSession)
     good = "embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(embedding, x -> x <> 0)"
-    both = [t.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(good) for t in (vectors, queries)]
+    both = [t.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(good).withColumn("size", F.size("embedding"))
+            for t in (vectors, queries)]
     square = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x)
-    n, norm, size = both[0].agg(F.count(F.lit(1)), F.sqrt(F.max(square)), F.max(F.size("embedding"))).first()
-    blocks = []
-    for table, rows in zip(both, (BLOCK_VECTORS, BLOCK_QUERIES)):
-        table = table.where(F.size("embedding") == (size or 0))
-        groups = max(1, -(-(n if rows == BLOCK_VECTORS else table.count()) // rows))
-        packed = table.withColumn("grp", F.pmod(F.xxhash64("vec_id"), F.lit(groups))).groupBy("grp").applyInArrow(
-            _pack, "grp bigint, ids binary, vectors binary")
-        blocks.append((packed, groups))
-    (stored, _), (asked, query_groups) = blocks
-    pairs = stored.withColumn("asked", F.explode(F.sequence(F.lit(0), F.lit(query_groups - 1)))).join(
-        asked.select(F.col("grp").alias("asked"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")), "asked")
-    found = pairs.select("ids", "vectors", "query_ids", "queries").repartition(
-        max(1, min(10_000, blocks[0][1] * query_groups))).mapInArrow(_search(norm or 0.0, k), "query_id bigint, vec_id bigint, score double")
+    blocks = lambda rows: F.ceil(F.count(F.lit(1)) / rows).cast("int")
+    lengths = both[0].groupBy("size").agg(F.sqrt(F.max(square)).alias("norm"), blocks(BLOCK_VECTORS).alias("groups")).join(
+        both[1].groupBy("size").agg(blocks(BLOCK_QUERIES).alias("query_groups")), "size").toArrow()
+    tasks = sum(a * b for a, b in zip(*(lengths.column(c).to_pylist() for c in ("groups", "query_groups"))))
+    lengths = F.broadcast(vectors.sparkSession.createDataFrame(lengths))
+    stored, asked = (
+        table.join(lengths.select("size", groups), "size").withColumn("grp", F.pmod(F.xxhash64("vec_id"), F.col(groups))).drop(groups)
+        .groupBy("size", "grp").applyInArrow(_pack, "size int, grp bigint, ids binary, vectors binary")
+        for table, groups in zip(both, ("groups", "query_groups")))
+    pairs = stored.join(lengths, "size").withColumn("asked", F.explode(F.sequence(F.lit(0), F.col("query_groups") - 1))).join(
+        asked.select("size", F.col("grp").alias("asked"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")), ["size", "asked"])
+    found = pairs.select("norm", "ids", "vectors", "query_ids", "queries").repartition(
+        max(1, min(10_000, tasks))).mapInArrow(_search(k), "query_id bigint, vec_id bigint, score double")
     by_query = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(by_query)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -313,6 +313,14 @@ def test_nearest_vectors(spark):
     assert few.count() == 3 and nearest_vectors.nearest_vectors(table.where("false"), table.where("false")).count() == 0
 
 
+def test_vectors_of_another_length_affect_only_themselves(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(5)] + [(10, [9.0, 9.0, 9.0]), (11, [1.0, 2.0, 3.0]), (12, [5.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = nearest_vectors.nearest_vectors(table, table, 2).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in got] == [
+        (0, 1), (0, 2), (1, 4), (1, 3), (2, 4), (2, 3), (3, 4), (3, 2), (4, 3), (4, 2), (10, 11), (11, 10)]
+
+
 def test_archives(spark, scratch_dir):
     page = "<p>é</p>" * 20
     bodies = {5: page, 2: page, 9: "short", 7: "short", 3: "", 4: "WARC/1.1\r\n\r\nWARC/1.1 " * 9}
