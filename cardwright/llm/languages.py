@@ -1,6 +1,6 @@
 """Language of a text from Bloom filters that answer for all languages at once.
 
-The filter is one table of bit masks, a bit for each language.  A 4-byte gram
+The filter is a table of bit masks, a bit for each language and as many words as these need.  A 4-byte gram
 typical of a language sets that language's bit at three places; the masks at
 the three places of a gram, and-ed, name every language that has it.  Hits are
 counted per language and corrected for the false hits its filling explains.
@@ -20,10 +20,10 @@ from cardwright.llm.text_arrays import U, WORD_BYTES, mix, text_blocks
 from cardwright.sources.tables import read_table
 
 GRAM = 4
-# Bounds of the fit: labelled texts used (chosen by a hash of their id), grams per language, languages.
+# Bounds of the fit: labelled texts used (chosen by a hash of their id), grams per language.
 LABELLED_ROWS = 20_000
 GRAMS_PER_LANGUAGE = 20_000
-LANGUAGES = 64
+WORD_BITS = 64
 # A gram is typical of a language that uses it at least this often relative to the language that uses it most.
 TYPICAL = 0.3
 FILTER_BITS = 19
@@ -72,7 +72,7 @@ def fit_languages(documents: DataFrame, rows: int = LABELLED_ROWS) -> LanguageMo
     chosen = labelled.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     counts = labelled.join(F.broadcast(chosen), "doc_id").select("lang", "text").mapInArrow(
         _gram_counts, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "lang").limit(LANGUAGES)
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     share = counts.join(F.broadcast(totals), "lang").withColumn("share", F.col("n") / F.col("total"))
     by_lang = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     typical = share.withColumn("most", F.max("share").over(Window.partitionBy("gram"))).where(
@@ -81,11 +81,11 @@ def fit_languages(documents: DataFrame, rows: int = LABELLED_ROWS) -> LanguageMo
     langs = np.array(typical.column("lang").to_pylist(), object)
     grams = typical.column("gram").to_numpy()
     languages = sorted(set(langs))
-    masks = np.zeros(1 << FILTER_BITS, U)
+    masks = np.zeros((-(-len(languages) // WORD_BITS), 1 << FILTER_BITS), U)
     for i, lang in enumerate(languages):
         for place in _places(grams[langs == lang]):
-            masks[place] |= U(1 << i)
-    filled = np.array([((masks >> U(i)) & U(1)).mean() for i in range(len(languages))])
+            masks[i // WORD_BITS, place] |= U(1 << i % WORD_BITS)
+    filled = np.array([((masks[i // WORD_BITS] >> U(i % WORD_BITS)) & U(1)).mean() for i in range(len(languages))])
     return LanguageModel(languages, masks, filled**3)
 
 
@@ -106,11 +106,13 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 n = end - row
                 owner, gram = _grams(data, offsets)
                 a, b, c = _places(gram)
-                found = table[a] & table[b] & table[c]
                 total = np.maximum(np.bincount(owner, minlength=n), 1)
                 hits = np.zeros((n, max(1, len(languages))))
                 for i in range(len(languages)):
-                    hits[:, i] = np.bincount(owner, ((found >> U(i)) & U(1)).astype(float), n)
+                    if i % WORD_BITS == 0:
+                        masks_of = table[i // WORD_BITS]
+                        found = masks_of[a] & masks_of[b] & masks_of[c]
+                    hits[:, i] = np.bincount(owner, ((found >> U(i % WORD_BITS)) & U(1)).astype(float), n)
                 share = np.clip((hits / total[:, None] - false_hits) / (1 - false_hits) if len(languages) else hits, 0, 1)
                 best = share.argmax(axis=1)
                 texts = batch.column(1).slice(row, n)

@@ -274,6 +274,16 @@ def test_languages_on_held_out_texts(spark):
     assert {r.lang_pred for r in languages.predict_languages(odd, none).collect()} == {"und"}
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    rng, rows = random.Random(13), []
+    parts = [["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(4)] for _ in range(70)]
+    for i in range(560):  # made-up languages with syllables of their own
+        rows.append((i, " ".join("".join(rng.choices(parts[i % 70], k=4)) for _ in range(30)), f"l{i % 70}"))
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = languages.predict_languages(table, languages.fit_languages(table.where("doc_id < 420"))).where("doc_id >= 420").collect()
+    assert np.mean([r.lang_pred == f"l{r.doc_id % 70}" for r in got]) > 0.98
+
+
 def test_licences(spark):
     rows = [(1, "Licensed under CC-BY. All rights reserved; all rights reserved", 3, "cc-by,reserved", 2, 7),
             (2, "GNU General  Public License", 1, "gpl", 1, 1), (3, "all rights", 0, "", None, None), (4, None, 0, "", None, None),
