@@ -30,30 +30,16 @@ def _bounded_rows(df: DataFrame, limit: int) -> list | None:
     return rows if len(rows) <= limit else None
 
 
-def insert_set_index(insert_sets: DataFrame, skip_blank: bool) -> DataFrame:
-    """One row per case-folded subset name: the classification of its first entry.
-
-    ``skip_blank`` leaves out entries whose classification is blank, so a later
-    entry with the same folded name can decide (the flat-record rule); without
-    it the first entry decides even when its classification is empty.
-    """
-    entries = insert_sets.select(
-        casefold(F.col("subset_name")).alias("subset_key"), "entry_no", "classification"
-    )
-    if skip_blank:
-        entries = entries.where(ustrip(F.col("classification")) != "").withColumn(
-            "classification", ustrip(F.col("classification"))
-        )
-    return entries.groupBy("subset_key").agg(
+def insert_set_index(insert_sets: DataFrame) -> DataFrame:
+    """One row per case-folded subset name: the classification of its first entry, even if that is blank."""
+    return insert_sets.groupBy(casefold(F.col("subset_name")).alias("subset_key")).agg(
         F.min_by("classification", "entry_no").alias("set_classification")
     )
 
 
-def with_set_classification(
-    df: DataFrame, key: Column, insert_sets: DataFrame, skip_blank: bool, out: str
-) -> DataFrame:
+def with_set_classification(df: DataFrame, key: Column, insert_sets: DataFrame, out: str) -> DataFrame:
     """``df`` plus column ``out``: the classification whose folded subset name equals ``key``."""
-    index = insert_set_index(insert_sets, skip_blank)
+    index = insert_set_index(insert_sets)
     rows = _bounded_rows(index, INLINE_LOOKUP_LIMIT)
     if rows is not None:
         pairs = []

@@ -55,15 +55,19 @@ def assign_legacy_item_ids(flat: DataFrame) -> DataFrame:
 
 
 def with_classification(flat: DataFrame, insert_sets: DataFrame) -> DataFrame:
-    """Adds ``classification``: Parallel, subset class, insert class, Game Card, Insert or Base."""
-    df = L.with_set_classification(flat, casefold(opt("subset")), insert_sets, True, "__by_subset")
-    df = L.with_set_classification(df, casefold(opt("insert")), insert_sets, True, "__by_insert")
+    """Adds ``classification``: Parallel, subset class, insert class, Game Card, Insert or Base.
+
+    A set whose configured classification is blank has no class, so the next rule decides.
+    """
+    df = L.with_set_classification(flat, casefold(opt("subset")), insert_sets, "__by_subset")
+    df = L.with_set_classification(df, casefold(opt("insert")), insert_sets, "__by_insert")
+    by_subset, by_insert = strip_or_null(F.col("__by_subset")), strip_or_null(F.col("__by_insert"))
     ocr_back = opt("ocr_back")
     game = F.coalesce(casefold(ocr_back).contains(GAME_CARD_MARK.lower()), F.lit(False))
     cls = (
         F.when(J.is_true(field("parallel")), F.lit("Parallel"))
-        .when(F.col("__by_subset").isNotNull(), F.col("__by_subset"))
-        .when(F.col("__by_insert").isNotNull(), F.col("__by_insert"))
+        .when(by_subset.isNotNull(), by_subset)
+        .when(by_insert.isNotNull(), by_insert)
         .when(game, F.lit("Game Card"))
         .when(opt("insert").isNotNull(), F.lit("Insert"))
         .otherwise(F.lit("Base"))

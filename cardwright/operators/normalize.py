@@ -235,7 +235,7 @@ def normalize_extraction_batches(
         J.as_string(J.get(doc, "entity", "sport")).alias("__sport"),
         position_text(doc).alias("__text"),
     )
-    df = L.with_set_classification(df, F.col("__subset_key"), insert_sets, False, "__set_class")
+    df = L.with_set_classification(df, F.col("__subset_key"), insert_sets, "__set_class")
     df = L.with_position(df, F.col("__text"), F.col("__sport"), position_terms, "__code")
 
     set_class, code = F.col("__set_class"), F.col("__code")
@@ -267,7 +267,7 @@ def normalize_extraction_batches(
 def reclassify_inventory(inventory: DataFrame, insert_sets: DataFrame) -> DataFrame:
     """Inventory with attributes.classification set from the insert-set list."""
     key = casefold(ustrip(F.col("card.subset")))
-    df = L.with_set_classification(inventory, key, insert_sets, False, "__set_class")
+    df = L.with_set_classification(inventory, key, insert_sets, "__set_class")
     old = F.col("attributes.classification")
     new = F.when(F.coalesce(F.col("__set_class") != "", F.lit(False)), F.col("__set_class")).otherwise(old)
     return df.withColumn("old_classification", old).withColumn(
