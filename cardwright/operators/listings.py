@@ -8,10 +8,11 @@ shuffled once and a hot item's decisions are partially aggregated map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwright.functions.text import casefold, clean, empty_to_null, strip_or_null, ustrip
+from cardwright.operators.ordering import with_position
 from cardwright.sources import sinks
 
 # Listing defaults.
@@ -411,7 +412,7 @@ def select_requested_items(inventory: DataFrame, requests: DataFrame, request: s
     """Inventory items named by one request list, with their rank by id."""
     wanted = requests.where(F.col("request_name") == request).select("item_id").distinct()
     picked = inventory.select("item_id").join(wanted, "item_id", "left_semi")
-    return picked.select("item_id", F.rank().over(Window.orderBy("item_id")).cast("int").alias("position"))
+    return with_position(picked, "item_id").select("item_id", F.col("position").cast("int").alias("position"))
 
 
 def missing_requested_items(inventory: DataFrame, requests: DataFrame) -> DataFrame:

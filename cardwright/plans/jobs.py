@@ -8,16 +8,20 @@ here and can be passed explicitly.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardwright.operators import learn, listings, merge, migrate_early, migrate_flat, normalize, portal, quality, scans
+from cardwright.operators import history, learn, listings, merge, migrate_early, migrate_flat, normalize, portal, quality, scans
 from cardwright.operators import validate
-from cardwright.plans import refresh
-from cardwright.session import configure, stored
+from cardwright.plans import deliveries, refresh
+from cardwright.session import checkpoint_dir, configure, stored
 from cardwright.sources import batches
 from cardwright.sources.tables import read_table
 
 DEFAULT_REQUEST = "golden-smoke"
+LAST_MERGE = "2025-09-01 00:00:00 UTC"
 LAST_FEED_SENT = "2026-07-01 00:00:00 UTC"
 BASE = listings.DEFAULT_IMAGE_BASE
 
@@ -175,6 +179,19 @@ def inventory_snapshot_diff(spark, data_dir):
     return merge.inventory_snapshot_diff(old, merge.upsert_inventory_batches(old, _mergeable(spark, data_dir)))
 
 
+def build_item_history(spark, data_dir):
+    return history.build_item_history(_t(spark, data_dir, "raw_records"))
+
+
+def merge_new_deliveries(spark, data_dir, last_run: str = LAST_MERGE):
+    """Merges what came before ``last_run``, then the rest, and reports the files as the second merge found them."""
+    raw, root = _t(spark, data_dir, "raw_records"), f"{checkpoint_dir(spark)}/inventory-{uuid.uuid4().hex}"
+    before = F.col("delivered_at") < F.lit(last_run).cast("timestamp")
+    for seen in (raw.where(before), raw.where(~before)):
+        deliveries.merge_deliveries(_t(spark, data_dir, "card_inventory"), seen, root)
+    return deliveries.merged_files(spark, root)
+
+
 def merge_quarantine(spark, data_dir):
     return merge.merge_quarantine(_mergeable(spark, data_dir))
 

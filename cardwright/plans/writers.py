@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwright.operators import migrate_early, migrate_flat, normalize
+from cardwright.operators import history, migrate_early, migrate_flat, normalize
 from cardwright.sources import batches, sinks, snapshots
 
 
@@ -62,6 +62,11 @@ def write_normalized(raw: DataFrame, insert_sets: DataFrame, position_terms: Dat
     return written, snapshots.write_snapshot(rejected, quarantine_root)
 
 
+def write_item_history(raw: DataFrame, root: str) -> str:
+    """Every version of each item; each run replaces the history as a whole, so no version is written twice."""
+    return snapshots.write_snapshot(history.build_item_history(raw), root)
+
+
 def keep_sport_model(inventory: DataFrame, root: str) -> float:
     """Train the sport model, save it with its held-out accuracy under ``root``; returns the accuracy."""
     from cardwright.operators import learn

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 COMMITS = "_commits"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """(file system, path) of Hadoop, for a path in any store that Spark can reach."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -29,7 +30,7 @@ def new_version() -> str:
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    fs, p = _hadoop_path(spark, f"{root.rstrip('/')}/{COMMITS}")
+    fs, p = hadoop_path(spark, f"{root.rstrip('/')}/{COMMITS}")
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
@@ -41,7 +42,7 @@ def current_path(spark: SparkSession, root: str) -> str | None:
 
 
 def commit(spark: SparkSession, root: str, version: str) -> None:
-    fs, p = _hadoop_path(spark, f"{root.rstrip('/')}/{COMMITS}/{version}")
+    fs, p = hadoop_path(spark, f"{root.rstrip('/')}/{COMMITS}/{version}")
     fs.create(p, False).close()
 
 
