@@ -38,15 +38,29 @@ _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = True
 _SOLID = np.zeros(256, bool)  # visible ASCII
 _SOLID[33:127] = True
+_TWO_BYTES = np.zeros(256, bool)  # first bytes of two-byte characters, without those of U+0080 to U+00BF
+_TWO_BYTES[0xC3:0xE0] = True
+
+
+def _byte_characters() -> dict[int, str]:
+    """The character by which a byte-level vocabulary writes each byte: its own if visible, else one from U+0100 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+_WRITTEN = _byte_characters()
 
 
 class Encoder:
     """Encodes blocks of texts, asking the tokenizer once for each distinct piece.
 
     The tokenizer's byte-level split always ends a token after a run of letters,
-    before a single space between visible characters, and after a single line
-    end between a visible character and a letter.  Texts are cut where ASCII bytes show such a place, which does not
-    change their ids.  An added token such as ``<|endoftext|>`` that stands in a text is one piece.
+    before a space that follows a visible character, and after a single line
+    end between a visible character and a letter.  Texts are cut where their bytes
+    show such a place, which does not change their ids.  An added token such as
+    ``<|endoftext|>`` that stands in a text is one piece.  A piece that is a single
+    word needs no further splitting and goes straight to the vocabulary's merges.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -74,6 +88,12 @@ class Encoder:
                 cut[found.start()] = True
                 cut[found.end() : found.end() + 1] = True
 
+    def _piece_ids(self, pieces: list[str]) -> list[list[int]]:
+        """Ids of each piece."""
+        merges, words = self.tokenizer.model.tokenize, [p.removeprefix(" ").isalpha() for p in pieces]
+        others = iter(self.tokenizer.encode_batch_fast([p for p, word in zip(pieces, words) if not word], add_special_tokens=False))
+        return [[t.id for t in merges(p.encode().decode("latin-1").translate(_WRITTEN))] if word else next(others).ids for p, word in zip(pieces, words)]
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts back to back, number of ids of each text)."""
         n = len(offsets) - 1
@@ -81,7 +101,8 @@ class Encoder:
             return np.empty(0, np.int32), np.zeros(n, np.int64)
         cut = np.zeros(len(data), bool)
         before, here, after = data[:-2], data[1:-1], data[2:]
-        cut[1:-1] = (here == 32) & _SOLID[before] & _SOLID[after]
+        cut[1:] = (data[1:] == 32) & _SOLID[data[:-1]]
+        cut[2:] |= (after == 32) & (here >= 128) & _TWO_BYTES[before]
         cut[1:] |= _LETTER[data[:-1]] & (data[1:] < 128) & ~_LETTER[data[1:]]
         cut[2:] |= _SOLID[before] & (here == 10) & _LETTER[after]
         raw = data.tobytes()
@@ -96,7 +117,7 @@ class Encoder:
         new = np.flatnonzero(slots < 0)
         if len(new):
             texts = [raw[a:b].decode("utf-8") for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            found = self._piece_ids(texts)
             slots[new] = np.arange(len(new)) + len(self.ends) - 1
             self.slots.update(zip(keys[new].tolist(), slots[new].tolist()))
             self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(x) for x in found]))
@@ -203,6 +224,8 @@ SHARD_SCHEMA = ("block bigint, doc_ids array<bigint>, id_ends array<bigint>, sym
 def _shard(block: int, doc_ids: list, ids: list[np.ndarray], sizes: list[np.ndarray]) -> pa.RecordBatch:
     ends = np.cumsum(np.concatenate(sizes))
     flat = np.concatenate(ids)
+    if flat.max(initial=0) >= SYMBOLS:
+        raise ValueError(f"token id {flat.max()} does not fit the 16 bits of the shard format")
     symbols, rules, symbol_ends = compress(flat, ends)
     base = int(flat.max(initial=0)) + 1
     row = {"block": block, "doc_ids": doc_ids, "id_ends": ends, "symbol_ends": symbol_ends, "base": base,
@@ -216,8 +239,8 @@ def write_token_shards(documents: DataFrame, tokenizer_file: str, path: str) ->
     """Encodes every text, ends it with id 0 and writes compressed shards in ascending doc_id order.
 
     Blocks are numbered in that order; documents without doc_id come first.
-    Null texts count as empty and hold the end id alone.  Ids above 65,535
-    do not fit the format.  ``path`` must not exist yet.
+    Null texts count as empty and hold the end id alone.  An id above 65,535
+    does not fit the format and fails the job.  ``path`` must not exist yet.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
