@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwright.llm.text_arrays import _POWERS, U, byte_sums, mix, span_hashes, text_blocks
-from cardwright.session import checkpoint_dir
+from cardwright.session import stored
 from cardwright.sources.tables import read_table
 
 LENGTH = 100
@@ -39,7 +39,7 @@ FLUSH_ANCHORS = 1 << 20
 
 _ROW = np.dtype([("anchor", "<u8"), ("around", "<u8"), ("doc", "<i8"), ("at", "<i4")])
 _SPOT = np.dtype([("doc", "<i8"), ("at", "<i4")])
-_SPOTS = "doc_id bigint, at array<int>, kind array<tinyint>"
+_SPOTS = "doc_id bigint, at int, kind tinyint"
 # What is known of a spot: all around it is repeated, or a part may be.
 REPEATED, BORDER, CROWDED_BORDER = range(3)
 
@@ -77,26 +77,26 @@ def _sliding(least: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 def _packed(found: Iterator[np.ndarray], groups: int) -> Iterator[pa.RecordBatch]:
     """Packed anchors by group; of equal surroundings in one task only the first goes on to be compared."""
 
-    def pack(rows: np.ndarray) -> pa.RecordBatch:
-        rows = rows[np.lexsort((rows["at"], rows["doc"], rows["around"], rows["anchor"]))]
+    def pack(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+        rows = _in_order(rows)
         first = _changes(rows["anchor"]) | _changes(rows["around"])
-        parts = []
-        for kept, key in ((rows[first], rows["anchor"][first] % U(groups)), (rows[~first][["doc", "at"]].astype(_SPOT), rows["doc"][~first] % groups)):
+        for name, kept, key in (("anchors", rows[first], rows["anchor"][first] % U(groups)), ("repeats", rows[~first][["doc", "at"]].astype(_SPOT), rows["doc"][~first] % groups)):
             order = np.argsort(key, kind="stable")
-            edges = np.searchsorted(key[order], np.arange(groups + 1))
-            kept = kept[order]
-            parts.append([kept[a:b].tobytes() for a, b in zip(edges, edges[1:])])
-        return pa.RecordBatch.from_arrays([pa.array(np.arange(groups)), *[pa.array(p, pa.binary()) for p in parts]], ["grp", "anchors", "repeats"])
+            kept, key = kept[order], key[order]
+            edges = np.flatnonzero(_changes(key))
+            packed = pa.array([kept[a:b].tobytes() for a, b in zip(edges, [*edges[1:], len(key)])], pa.binary())
+            both = {"anchors": pa.array([b""] * len(edges), pa.binary()), "repeats": pa.array([b""] * len(edges), pa.binary())} | {name: packed}
+            yield pa.RecordBatch.from_arrays([pa.array(key[edges].astype(np.int64)), *both.values()], ["grp", *both])
 
     held, count = [], 0
     for rows in found:
         held.append(rows)
         count += len(rows)
         if count >= FLUSH_ANCHORS:
-            yield pack(np.concatenate(held))
+            yield from pack(np.concatenate(held))
             held, count = [], 0
     if count:
-        yield pack(np.concatenate(held))
+        yield from pack(np.concatenate(held))
 
 
 def _anchor_rows(groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -130,19 +130,18 @@ def _string_rows(groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return lambda batches: _packed(rows(batches), groups)
 
 
+def _in_order(rows: np.ndarray) -> np.ndarray:
+    """Sorted anchors, each place once: a document that occurs twice in the table doesn't repeat itself."""
+    rows = rows[np.lexsort((rows["at"], rows["doc"], rows["around"], rows["anchor"]))]
+    return rows[np.logical_or.reduce([_changes(rows[c]) for c in rows.dtype.names])]
+
+
 def _changes(values: np.ndarray) -> np.ndarray:
     out = np.ones(len(values), bool)
     out[1:] = values[1:] != values[:-1]
     return out
 
 
-def _lists(doc: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[pa.ListArray]]:
-    """Columns as one list for each document; rows must be sorted by document."""
-    first = np.flatnonzero(_changes(doc))
-    edges = pa.array(np.append(first, len(doc)).astype(np.int32))
-    return doc[first], [pa.ListArray.from_arrays(edges, pa.array(c)) for c in columns]
-
-
 def _compare_anchors(table: pa.Table, crowded: int = CROWDED) -> pa.Table:
     """Spots whose surroundings occurred before, and spots that share only the anchor with others."""
     rows = np.frombuffer(b"".join(table.column("anchors").to_pylist()), _ROW)
@@ -151,7 +150,7 @@ def _compare_anchors(table: pa.Table, crowded: int = CROWDED) -> pa.Table:
     first = np.flatnonzero(_changes(rows["anchor"]))
     size = np.diff(first, append=len(rows))
     rows = rows[np.repeat(size > 1, size)]
-    rows = rows[np.lexsort((rows["at"], rows["doc"], rows["around"], rows["anchor"]))]
+    rows = _in_order(rows)
     group = _changes(rows["anchor"])
     new = group | _changes(rows["around"])
     which = np.cumsum(group) - 1
@@ -161,9 +160,7 @@ def _compare_anchors(table: pa.Table, crowded: int = CROWDED) -> pa.Table:
     at = np.concatenate([spots["at"], rows["at"][~new], rows["at"][border]])
     kind = np.full(len(doc), REPEATED, np.int8)
     kind[len(doc) - int(border.sum()) :] = np.where(different[border] > crowded, CROWDED_BORDER, BORDER)
-    order = np.argsort(doc, kind="stable")
-    docs, lists = _lists(doc[order], at[order], kind[order])
-    return pa.table([pa.array(docs), *lists], ["doc_id", "at", "kind"])
+    return pa.table([pa.array(doc), pa.array(at), pa.array(kind)], ["doc_id", "at", "kind"])
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,7 +247,7 @@ def _compare_surroundings(table: pa.Table) -> pa.Table:
     doc, start = table.column("doc_id").to_numpy(), table.column("start").to_numpy()
     pieces = table.column("piece").to_pylist()
     if not pieces:
-        return pa.table([pa.array([], pa.int64()), *[pa.array([], pa.list_(pa.int64()))] * 2], ["doc_id", "starts", "ends"])
+        return pa.table([pa.array([], pa.int64())] * 3, ["doc_id", "start", "stop"])
     # UTF-8 never uses byte 255, so all bytes move up by one and 0 ends each piece.
     text = np.frombuffer(b"\xff".join(pieces) + b"\xff", np.uint8) + np.uint8(1)
     ends = np.cumsum([len(p) + 1 for p in pieces])
@@ -266,8 +263,7 @@ def _compare_surroundings(table: pa.Table) -> pa.Table:
     new = np.ones(len(found), bool)
     new[1:] = np.diff(found) > LENGTH
     begin, stop = found[new], found[np.append(new[1:], True)[: len(found)]]
-    ids, lists = _lists(docs[begin >> 40], begin & (1 << 40) - 1, (stop & (1 << 40) - 1) + LENGTH)
-    return pa.table([pa.array(ids), *lists], ["doc_id", "starts", "ends"])
+    return pa.table([pa.array(docs[begin >> 40]), pa.array(begin & (1 << 40) - 1), pa.array((stop & (1 << 40) - 1) + LENGTH)], ["doc_id", "start", "stop"])
 
 
 def _texts(documents: DataFrame) -> DataFrame:
@@ -276,43 +272,39 @@ def _texts(documents: DataFrame) -> DataFrame:
 
 
 def repeated_spans(documents: DataFrame, crowded: int = CROWDED) -> DataFrame:
-    """(doc_id, starts, ends): byte spans covered by 100-byte strings that also start earlier.
+    """(doc_id, start, stop): byte spans covered by 100-byte strings that also start earlier.
 
-    Earlier means a smaller doc_id, or a smaller start in the same document;
-    ``doc_id`` is unique.  Spans may overlap and lie in any order; documents
+    Earlier means a smaller doc_id, or a smaller start in the same document.
+    A document that the table holds twice counts once.  Spans may overlap and lie in any order; documents
     without repeats, null and short texts have no row.
     """
-    checkpoint_dir(documents.sparkSession)
     documents = _texts(documents)
     size = documents.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
     compare = lambda table: _compare_anchors(table, crowded)
-    spots = (
+    spots = stored(
         documents.mapInArrow(_anchor_rows(max(1, -(-size // BYTES_PER_GROUP))), "grp bigint, anchors binary, repeats binary")
-        .groupBy("grp").applyInArrow(compare, _SPOTS)
-    ).checkpoint()
-    pick = lambda kind: F.transform(F.filter(F.arrays_zip("at", "kind"), lambda x: x["kind"] == F.lit(kind)), lambda x: x["at"].cast("bigint"))
-    of_kind = lambda kind: spots.select("doc_id", pick(kind).alias("at")).where(F.size("at") > 0)
-    n_border, n_crowded = (n or 0 for n in spots.agg(*[F.sum(F.size(pick(kind))) for kind in (BORDER, CROWDED_BORDER)]).first())
+        .groupBy("grp").applyInArrow(compare, _SPOTS))
+    of_kind = lambda kind: spots.where(F.col("kind") == kind).select("doc_id", F.col("at").cast("bigint").alias("at"))
+    n_border, n_crowded = spots.agg(*[F.count_if(F.col("kind") == kind) for kind in (BORDER, CROWDED_BORDER)]).first()
     groups = max(1, n_border * 2 // SURROUNDINGS_PER_GROUP)
 
     def with_texts(kind: int) -> DataFrame:
-        by_doc = of_kind(kind).groupBy("doc_id").agg(F.flatten(F.collect_list("at")).alias("at"))
+        by_doc = of_kind(kind).groupBy("doc_id").agg(F.collect_list("at").alias("at"))
         return documents.join(by_doc, "doc_id").select("doc_id", "text", "at")
 
     partial = (
         with_texts(BORDER)
         .mapInArrow(_surroundings, "key bigint, doc_id bigint, start bigint, piece binary")
         .groupBy(F.pmod("key", F.lit(groups)).alias("grp"))
-        .applyInArrow(_compare_surroundings, "doc_id bigint, starts array<bigint>, ends array<bigint>")
+        .applyInArrow(_compare_surroundings, "doc_id bigint, start bigint, stop bigint")
     )
-    whole = of_kind(REPEATED).select(
-        "doc_id", F.transform("at", lambda x: x - REACH).alias("starts"), F.transform("at", lambda x: x + LENGTH).alias("ends"))
+    whole = of_kind(REPEATED).select("doc_id", (F.col("at") - REACH).alias("start"), (F.col("at") + LENGTH).alias("stop"))
     found = whole.unionByName(partial)
     if n_crowded:
         strings = with_texts(CROWDED_BORDER).mapInArrow(
             _string_rows(-(-n_crowded * (REACH + 1) // FLUSH_ANCHORS)), "grp bigint, anchors binary, repeats binary")
-        again = strings.groupBy("grp").applyInArrow(compare, _SPOTS).select("doc_id", F.transform("at", lambda x: x.cast("bigint")).alias("starts"))
-        found = found.unionByName(again.withColumn("ends", F.transform("starts", lambda x: x + LENGTH)))
+        again = strings.groupBy("grp").applyInArrow(compare, _SPOTS)
+        found = found.unionByName(again.select("doc_id", F.col("at").cast("bigint").alias("start"), (F.col("at") + LENGTH).cast("bigint").alias("stop")))
     return found
 
 
@@ -321,8 +313,7 @@ def _with_removed(documents: DataFrame, build: Callable[[np.ndarray, np.ndarray]
 
     Texts without doc_id have no place in the order of documents, so nothing in them counts as repeated.
     """
-    spans = repeated_spans(documents).groupBy("doc_id").agg(
-        *[F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ends")])
+    spans = repeated_spans(documents).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -372,7 +363,7 @@ def remove_repeated_text(documents: DataFrame) -> DataFrame:
     kept = _with_removed(documents, _kept_text, ["kept_text"], "doc_id bigint, kept_text string")
     # Texts are not shuffled once more beside their shortened form.
     rest = documents.withColumn("text", F.when(F.col("text").isNotNull(), F.col("text") != ""))
-    joined = rest.join(kept, "doc_id").where("kept_text <> '' or not coalesce(text, false)")
+    joined = rest.join(kept.dropDuplicates(["doc_id"]), "doc_id").where("kept_text <> '' or not coalesce(text, false)")
     changed = {"text": F.when(F.col("text").isNotNull(), F.col("kept_text"))}
     if "n_chars" in documents.columns:
         changed["n_chars"] = F.when(F.col("text").isNotNull(), F.length("kept_text").cast(documents.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))

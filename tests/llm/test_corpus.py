@@ -107,6 +107,12 @@ def test_repeated_text_matches_direct_search(documents, texts, empty):
     assert repeated_text.remove_repeated_text(empty).count() == 0
 
 
+def test_a_document_that_occurs_twice_keeps_its_text(spark):
+    one, other = made_up(2, 21)
+    table = spark.createDataFrame([(1, one), (1, one), (2, other), (3, one)], "doc_id long, text string").repartition(3)
+    assert sorted(map(tuple, repeated_text.remove_repeated_text(table).collect())) == [(1, one), (1, one), (2, other)]
+
+
 def test_crowded_passages_match_direct_search(spark):
     footer, rng = made_up(1, 14, 40)[0], random.Random(15)
     sides = made_up(12, 16, 12)
@@ -122,8 +128,7 @@ def test_crowded_passages_match_direct_search(spark):
     for crowded in (2, 20, 1000):
         got = {}
         for r in repeated_text.repeated_spans(table, crowded).collect():
-            for a, b in zip(r.starts, r.ends):
-                got.setdefault(r.doc_id, set()).update(range(max(a, 0), min(b, len(texts[r.doc_id].encode()))))
+            got.setdefault(r.doc_id, set()).update(range(max(r.start, 0), min(r.stop, len(texts[r.doc_id].encode()))))
         assert got == want, crowded
 
 
@@ -132,7 +137,7 @@ def test_no_task_gets_all_surroundings_of_a_crowded_anchor():
     rows = np.zeros(n + 2, repeated_text._ROW)
     rows["anchor"][n:], rows["around"], rows["doc"] = 1, np.arange(n + 2), np.arange(n + 2)
     spots = repeated_text._compare_anchors(pa.table({"anchors": [rows.tobytes()], "repeats": [b""]}))
-    for_suffix_arrays = [doc for doc, kinds in zip(*(spots.column(i).to_pylist() for i in (0, 2))) if repeated_text.BORDER in kinds]
+    for_suffix_arrays = [doc for doc, kind in zip(*(spots.column(i).to_pylist() for i in (0, 2))) if kind == repeated_text.BORDER]
     assert for_suffix_arrays == [n, n + 1]
 
 
@@ -177,16 +182,17 @@ def test_documents_without_id_cost_no_others(spark, scratch_dir):
     assert sorted(r.doc_id or 0 for r in packed) == [r[0] or 0 for r in rows]
 
 
-def test_added_tokens_in_texts_keep_their_id():
+def test_texts_cut_at_odd_places_keep_their_ids():
     from tokenizers import Tokenizer
 
     end = "<|endoftext|>"
-    texts = [f"x {end} y", f"a{end}{end}\nb  {end}  c", f"{end}", "<|endof", "text|> z", f"é{end}é 1 {end[:-1]} {end}", "", f"!\n{end}s 's"]
+    texts = ["a  b", "é  x é é  y", "x' s don't é's", " é \u0085 ü", "é\u00a0 a\u00a0 b", "º ª a", "ß1 é2", "中文 é 中 a\u3000 b", "é\n a\nb é\nb", "a ʼn ǅ ²", "é\u2009 x",
+             f"x {end} y", f"a{end}{end}\nb  {end}  c", f"{end}", "<|endof", "text|> z", f"é{end}é 1 {end[:-1]} {end}", "", f"!\n{end}s 's"]
     raw = [t.encode() for t in texts]
     ids, sizes = token_ids.Encoder(TOKENIZER).encode(
         np.frombuffer(b"".join(raw), np.uint8), np.append(0, np.cumsum([len(t) for t in raw])))
     want = [Tokenizer.from_file(TOKENIZER).encode(t, add_special_tokens=False).ids for t in texts]
-    assert want[0] == [87, 220, 50256, 331]
+    assert want[texts.index(f"x {end} y")] == [87, 220, 50256, 331]
     assert sizes.tolist() == [len(x) for x in want] and ids.tolist() == [i for x in want for i in x]
 
 
