@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwright.operators import history, learn, listings, merge, migrate_early, migrate_flat, normalize, portal, quality, scans
-from cardwright.operators import validate
+from cardwright.operators import card_facts, history, learn, listing_value, listings, merge, migrate_early, migrate_flat, normalize
+from cardwright.operators import portal, quality, scans, validate, vocabulary
 from cardwright.plans import deliveries, refresh
 from cardwright.session import checkpoint_dir, configure, stored
 from cardwright.sources import batches
@@ -239,6 +239,10 @@ def export_approved_feed(spark, data_dir, base: str = BASE):
     return listings.export_approved_feed(_inv(spark, data_dir), _t(spark, data_dir, "price_approvals"), base)
 
 
+def report_listing_value(spark, data_dir):
+    return listing_value.report_listing_value(_inv(spark, data_dir), _t(spark, data_dir, "price_approvals"))
+
+
 def check_export_eligibility(spark, data_dir, base: str = BASE):
     return listings.check_export_eligibility(_inv(spark, data_dir), _t(spark, data_dir, "price_approvals"), base)
 
@@ -321,6 +325,18 @@ def audit_vocabulary(spark, data_dir):
     return quality.audit_vocabulary(_inv(spark, data_dir), _t(spark, data_dir, "vocabulary"))
 
 
+def suggest_vocabulary_repairs(spark, data_dir):
+    return vocabulary.suggest_vocabulary_repairs(_inv(spark, data_dir), _t(spark, data_dir, "vocabulary"), _t(spark, data_dir, "insert_sets"))
+
+
+def find_contradicting_card_facts(spark, data_dir):
+    return card_facts.find_contradicting_card_facts(_inv(spark, data_dir))
+
+
+def report_set_completeness(spark, data_dir):
+    return card_facts.report_set_completeness(_inv(spark, data_dir))
+
+
 def review_queue(spark, data_dir):
     return quality.review_queue(_inv(spark, data_dir))
 
