@@ -24,15 +24,19 @@ def with_sides(scans: DataFrame) -> DataFrame:
     return scans.withColumn("side", side).withColumn("item_stem", item_stem)
 
 
-def pair_scan_images(scans: DataFrame) -> DataFrame:
-    """One row per item stem: its latest front and back scan (ties by greatest scan id)."""
+def latest_sides(scans: DataFrame) -> DataFrame:
+    """Per item stem its latest front ``f`` and back ``b`` (ties by greatest scan id), each null if missing."""
     sided = with_sides(scans).where(F.col("side").isNotNull())
 
     def latest(side: str) -> Column:
         return F.max(F.when(F.col("side") == side, F.struct("scanned_at", "scan_id", "file_name")))
 
-    pairs = sided.groupBy("item_stem").agg(latest("front").alias("f"), latest("back").alias("b"))
-    return pairs.select(
+    return sided.groupBy("item_stem").agg(latest("front").alias("f"), latest("back").alias("b"))
+
+
+def pair_scan_images(scans: DataFrame) -> DataFrame:
+    """One row per item stem: its latest front and back scan."""
+    return latest_sides(scans).select(
         "item_stem",
         F.col("f.file_name").alias("front_file"),
         F.col("f.scan_id").alias("front_scan_id"),

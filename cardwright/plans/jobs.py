@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwright.operators import card_facts, history, learn, listing_value, listings, merge, migrate_early, migrate_flat, normalize
-from cardwright.operators import portal, quality, scans, validate, vocabulary
+from cardwright.operators import portal, printed_text, quality, scan_partners, scans, validate, vocabulary
 from cardwright.plans import deliveries, refresh
 from cardwright.session import checkpoint_dir, configure, stored
 from cardwright.sources import batches
@@ -313,6 +313,10 @@ def pair_scan_images(spark, data_dir):
     return scans.pair_scan_images(_t(spark, data_dir, "scan_images"))
 
 
+def propose_scan_partners(spark, data_dir, window: str = scan_partners.WINDOW):
+    return scan_partners.propose_scan_partners(_t(spark, data_dir, "scan_images"), window)
+
+
 def plan_picture_uploads(spark, data_dir, base: str = BASE):
     return scans.plan_picture_uploads(_inv(spark, data_dir), _t(spark, data_dir, "scan_images"), base)
 
@@ -333,6 +337,10 @@ def find_contradicting_card_facts(spark, data_dir):
     return card_facts.find_contradicting_card_facts(_inv(spark, data_dir))
 
 
+def check_cards_against_ocr(spark, data_dir):
+    return printed_text.check_cards_against_ocr(_inv(spark, data_dir))
+
+
 def report_set_completeness(spark, data_dir):
     return card_facts.report_set_completeness(_inv(spark, data_dir))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwright.operators import history, migrate_early, migrate_flat, normalize
+from cardwright.operators import card_facts, history, migrate_early, migrate_flat, normalize
 from cardwright.sources import batches, sinks, snapshots
 
 
@@ -67,6 +67,15 @@ def write_item_history(raw: DataFrame, root: str) -> str:
     return snapshots.write_snapshot(history.build_item_history(raw), root)
 
 
+def write_broken_facts(inventory: DataFrame, root: str) -> str:
+    """Every item that breaks a rule between card facts, with its value and the one the rule asks for."""
+    facts = card_facts.card_facts(inventory)
+    rules = list(card_facts.rules_that_hold(facts))
+    named = inventory.sparkSession.createDataFrame([(i, ",".join(d), decided) for i, (d, decided) in enumerate(rules)], "rule int, determining string, decided string")
+    broken = card_facts.broken_rules(facts, rules) if rules else named.selectExpr("rule", "'' as item_id", "'' as value", "'' as right").where("false")
+    return snapshots.write_snapshot(named.join(broken, "rule").drop("rule"), root)
+
+
 def keep_sport_model(inventory: DataFrame, root: str) -> float:
     """Train the sport model, save it with its held-out accuracy under ``root``; returns the accuracy."""
     from cardwright.operators import learn
