@@ -189,6 +189,29 @@ def priced_listings(inventory: DataFrame, approvals: DataFrame, base: str = DEFA
     return joined.select(*drafts.columns, *state_columns())
 
 
+DECISION_FIELDS = ("approval_id bigint, item_id string, status string, recommended_price decimal(10,2), approved_price decimal(10,2), "
+                   "condition_recommended string, condition_approved string, approved_by string, decided_at timestamp")
+
+
+def listing_records(inventory: DataFrame, approvals: DataFrame | None = None, base: str = DEFAULT_IMAGE_BASE) -> DataFrame:
+    """Complete listings by item: ``listing``, and ``inventory``, the record that it was built from.
+
+    Without decisions every listing is an unapproved draft without a price.
+    """
+    if approvals is None:
+        approvals = inventory.sparkSession.createDataFrame([], DECISION_FIELDS)
+    drafts = build_draft_listings(inventory, base)
+    joined = drafts.withColumn("key", strip_key(F.col("item_id"))).join(decision_state(approvals), "key", "left").select(*drafts.columns, *state_columns())
+    part = lambda **fields: F.struct(*[value.alias(name) for name, value in fields.items()])
+    return joined.select("item_id", part(
+        status=F.col("status"), category_id=F.col("category_id"), title=F.col("title"), picture_urls=F.col("picture_urls"),
+        condition=part(recommended=F.col("condition_recommended"), approved=F.col("condition_approved")),
+        pricing=part(recommended_price=F.col("recommended_price"), approved_price=F.col("approved_price")),
+        shipping=part(mode=F.lit(SHIPPING_MODE), amount=F.lit(SHIPPING_AMOUNT).cast("decimal(10,2)")), returns=part(accepted=F.lit(RETURNS_ACCEPTED)),
+        approval=part(approved=F.col("approved"), approved_by=F.col("approved_by"), approved_at=F.col("approved_at")),
+    ).alias("listing"), "inventory")
+
+
 # ---------------------------------------------------------------------------
 # Feeds
 # ---------------------------------------------------------------------------

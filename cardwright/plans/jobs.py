@@ -223,6 +223,10 @@ def build_picture_urls(spark, data_dir, base: str = BASE):
     return listings.build_picture_urls(_inv(spark, data_dir), base)
 
 
+def build_draft_listings(spark, data_dir, base: str = BASE):
+    return listings.listing_records(_inv(spark, data_dir), base=base)
+
+
 def check_listing_item_ids(spark, data_dir):
     return listings.check_listing_item_ids(_inv(spark, data_dir))
 

@@ -20,7 +20,7 @@ from cardwright.functions import json as J
 from cardwright.functions.text import ustrip
 from cardwright.operators import listings, merge, migrate_early, migrate_flat, normalize, validate
 from cardwright.session import checkpoint_dir, configure
-from cardwright.sources import batches
+from cardwright.sources import batches, snapshots
 from cardwright.sources.tables import read_table
 
 KEY = ["file_name", "record_no"]
@@ -62,8 +62,22 @@ def refreshed_inventory(inventory: DataFrame, canonical: DataFrame) -> DataFrame
     return merge.fold_latest(carried.unionByName(candidates))
 
 
-def refresh_catalogue_end_to_end(spark: SparkSession, data_dir: str, base: str = listings.DEFAULT_IMAGE_BASE) -> DataFrame:
-    """The upload feed of the inventory refreshed from every delivered record."""
+def rejected_records(records: DataFrame, canonical: DataFrame) -> DataFrame:
+    """Delivered records that the refresh leaves out, each with the first reason: where it could not go on."""
+    value = J.get(F.col("doc"), "item_id")
+    named = J.is_string(value) & (ustrip(J.as_string(value)) != "")
+    found = canonical.select(*KEY, F.when(~F.coalesce(named, F.lit(False)), F.lit("missing_id")).when(~validate.is_valid(records.sparkSession), F.lit("schema")).otherwise(F.lit("")).alias("found"))
+    reason = F.when(F.col("status") != "ok", F.col("status")).otherwise(F.coalesce("found", F.lit("structure")))
+    return records.join(found, KEY, "left").select(*KEY, reason.alias("reason"), "body").where("reason <> ''")
+
+
+def refresh_catalogue_end_to_end(spark: SparkSession, data_dir: str, base: str = listings.DEFAULT_IMAGE_BASE,
+                                 feed_root: str | None = None, quarantine_root: str | None = None) -> DataFrame:
+    """The upload feed of the inventory refreshed from every delivered record.
+
+    With ``feed_root`` the feed is written there too, and with
+    ``quarantine_root`` the records left out of it, with their reason.
+    """
     configure(spark)
     checkpoint_dir(spark)
     raw = read_table(spark, data_dir, "raw_records")
@@ -75,4 +89,9 @@ def refresh_catalogue_end_to_end(spark: SparkSession, data_dir: str, base: str =
                                   read_table(spark, data_dir, "position_terms")).checkpoint()
     inventory = refreshed_inventory(read_table(spark, data_dir, "card_inventory"), canonical)
     inventory = inventory.select(*merge.INVENTORY_COLUMNS)
-    return listings.export_upload_feed(inventory, read_table(spark, data_dir, "price_approvals"), base)
+    feed = listings.export_upload_feed(inventory, read_table(spark, data_dir, "price_approvals"), base)
+    if quarantine_root:
+        snapshots.write_snapshot(rejected_records(records, canonical), quarantine_root)
+    if feed_root:
+        listings.write_upload_feed(feed, feed_root)
+    return feed

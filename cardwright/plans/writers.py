@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwright.operators import card_facts, history, migrate_early, migrate_flat, normalize
+from cardwright.operators import card_facts, history, listings, merge, migrate_early, migrate_flat, normalize, scans
 from cardwright.sources import batches, sinks, snapshots
 
 
@@ -48,7 +48,7 @@ def write_migrated_early(raw: DataFrame, root: str) -> str:
 
 def write_normalized(raw: DataFrame, insert_sets: DataFrame, position_terms: DataFrame,
                      root: str, quarantine_root: str) -> tuple[str, str]:
-    """Normalized batches per source file; a file with a malformed record is written not at all.
+    """Normalized batches per valid source file; a file with a malformed record is written not at all.
 
     The malformed records are quarantined with their reason.
     """
@@ -56,7 +56,7 @@ def write_normalized(raw: DataFrame, insert_sets: DataFrame, position_terms: Dat
     candidates = normalize.normalizable_records(records)
     rejected = normalize.reject_malformed_structures(candidates)
     out = normalize.normalize_extraction_batches(candidates, insert_sets, position_terms)
-    out = out.join(rejected.select("file_name").distinct(), "file_name", "left_anti").join(
+    out = out.join(valid_files(raw), "file_name", "left_semi").join(rejected.select("file_name").distinct(), "file_name", "left_anti").join(
         records.select("file_name", "record_no", "batch_name"), ["file_name", "record_no"])
     written = sinks.write_json_records(out.orderBy("file_name", "record_no"), root, "batch_name")
     return written, snapshots.write_snapshot(rejected, quarantine_root)
@@ -67,6 +67,46 @@ def write_item_history(raw: DataFrame, root: str) -> str:
     return snapshots.write_snapshot(history.build_item_history(raw), root)
 
 
+def write_upsert(inventory: DataFrame, raw: DataFrame, root: str, quarantine_root: str) -> tuple[str, str]:
+    """The inventory with all valid batch records applied, and the records set aside with their reasons.
+
+    The quarantine is written first: a new inventory never appears without the list of what it lacks.
+    """
+    mergeable = merge.mergeable_records(batches.parsed_records(raw))
+    quarantine = snapshots.write_snapshot(merge.merge_quarantine(mergeable), quarantine_root)
+    return snapshots.write_snapshot(merge.upsert_inventory_batches(inventory, mergeable), root), quarantine
+
+
+def write_corrected_inventory(inventory: DataFrame, insert_sets: DataFrame, position_terms: DataFrame, root: str) -> str:
+    """The inventory with classes from the insert sets and positions from the printed text."""
+    classified = normalize.reclassify_inventory(inventory, insert_sets).select(inventory.columns)
+    return snapshots.write_snapshot(normalize.infer_inventory_positions(classified, position_terms).select(inventory.columns), root)
+
+
+def write_listings(inventory: DataFrame, approvals: DataFrame, root: str, unmatched_root: str, base: str = listings.DEFAULT_IMAGE_BASE) -> tuple[str, str]:
+    """Listings by item with all decisions applied, and the decisions that match no item.
+
+    Fails before anything is written if item ids are missing or repeated once stripped.
+    """
+    faults = listings.check_listing_item_ids(inventory).limit(5).collect()
+    if faults:
+        raise ValueError(f"no listings without unique item ids, but found {', '.join(f'{f.kind} {f.item_id!r}' for f in faults)}")
+    unmatched = snapshots.write_snapshot(listings.unmatched_decisions(inventory, approvals), unmatched_root)
+    return snapshots.write_snapshot(listings.listing_records(inventory, approvals, base), root), unmatched
+
+
+def write_approved_feed(inventory: DataFrame, approvals: DataFrame, root: str, excluded_root: str, base: str = listings.DEFAULT_IMAGE_BASE) -> tuple[str, str]:
+    """The feed of listings that may be exported, and the others with the reasons why not."""
+    excluded = snapshots.write_snapshot(listings.excluded_listings(inventory, approvals, base), excluded_root)
+    return listings.write_upload_feed(listings.export_approved_feed(inventory, approvals, base), root), excluded
+
+
+def write_picture_uploads(inventory: DataFrame, images: DataFrame, root: str, open_root: str, base: str = listings.DEFAULT_IMAGE_BASE) -> tuple[str, str]:
+    """Pictures that are ready to be published, and those that are missing or in conflict."""
+    plan = scans.plan_picture_uploads(inventory, images, base)
+    return snapshots.write_snapshot(plan.where("status = 'ready'"), root), snapshots.write_snapshot(plan.where("status <> 'ready'"), open_root)
+
+
 def write_broken_facts(inventory: DataFrame, root: str) -> str:
     """Every item that breaks a rule between card facts, with its value and the one the rule asks for."""
     facts = card_facts.card_facts(inventory)
