@@ -109,9 +109,11 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = LABELLED_R
                     lists.append(pa.ListArray.from_arrays(pa.array(edges), pa.array(at % max(1, len(known)))))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), *lists], ["toxic", "own", "swapped"])
 
-    table = sample.mapInArrow(features, "toxic bigint, own array<bigint>, swapped array<bigint>").toArrow()
+    # Texts with the same known words are alike to the model, so only their number comes to the driver.
+    table = sample.mapInArrow(features, "toxic bigint, own array<bigint>, swapped array<bigint>").groupBy("toxic", "own", "swapped").agg(
+        F.count(F.lit(1)).alias("n")).toArrow()
     x, swapped = (_matrix(table.column(c).combine_chunks(), len(known)) for c in ("own", "swapped"))
-    weights = _solve(x, table.column("toxic").to_numpy().astype(float), (x - swapped)[(x != swapped).any(axis=1)])
+    weights = _solve(x, table.column("toxic").to_numpy().astype(float), table.column("n").to_numpy().astype(float), x - swapped)
     return ToxicityModel(known, weights[:-1], float(weights[-1]))
 
 
@@ -122,17 +124,18 @@ def _matrix(lists: pa.ListArray, n: int) -> np.ndarray:
     return out
 
 
-def _solve(x: np.ndarray, y: np.ndarray, change: np.ndarray) -> np.ndarray:
-    """Newton steps for the logistic loss with ridge and counterfactual penalties."""
+def _solve(x: np.ndarray, y: np.ndarray, n: np.ndarray, change: np.ndarray) -> np.ndarray:
+    """Newton steps for the logistic loss with ridge and counterfactual penalties; row i stands for ``n[i]`` texts."""
     penalty = RIDGE * np.eye(x.shape[1])
     penalty[-1, -1] = 1e-9
-    if len(change):
-        penalty += COUNTERFACTUAL_PENALTY * (change.T @ change) / len(change)
+    changed = n * change.any(axis=1)
+    if changed.any():
+        penalty += COUNTERFACTUAL_PENALTY * ((change * changed[:, None]).T @ change) / changed.sum()
     w = np.zeros(x.shape[1])
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        bend = (x * (p * (1 - p))[:, None].astype(np.float32)).T @ x / len(x)
-        step = np.linalg.solve(bend + penalty + 1e-9 * np.eye(len(w)), x.T @ (p - y) / len(x) + penalty @ w)
+        bend = (x * (n * p * (1 - p))[:, None].astype(np.float32)).T @ x / n.sum()
+        step = np.linalg.solve(bend + penalty + 1e-9 * np.eye(len(w)), x.T @ (n * (p - y)) / n.sum() + penalty @ w)
         w -= step * min(1.0, 5 / (np.abs(step).max() + 1e-12))
         if np.abs(step).max() < 1e-4:
             break
