@@ -23,11 +23,12 @@ NEIGHBOURS = 20
 PROJECTIONS = 120
 # A vector is verified once it lies in this share of the windows; windows grow until this many are.
 COLLISION_SHARE = 0.7
-VERIFIED_SHARE, VERIFIED_LEAST = 0.1, 200
-FIRST_WIDTH, WIDER = 1.0, 1.1  # of the spread of the projected values
+VERIFIED_SHARE, VERIFIED_LEAST = 0.15, 1000
+FIRST_WIDTH, WIDER = 1.3, 1.05  # of the spread of the projected values
 # Vectors whose places are compared at a time; their arrays fit the processor's cache.
 CACHED_VECTORS = 1024
-BLOCK_VECTORS, BLOCK_QUERIES = 16_384, 512
+# Each block of vectors is copied and indexed once for each block of queries, so those hold many.
+BLOCK_VECTORS, BLOCK_QUERIES = 8_192, 16_384
 
 
 def _pack(table: pa.Table) -> pa.Table:
@@ -110,7 +111,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS)
 
     Both tables have ``vec_id`` (unique) and ``embedding`` (array of floats).
     A vector never is its own neighbour.  Null and zero vectors, and vectors
-    with a null, NaN or infinite component, take no part.  Vectors of different
+    with a null, NaN or infinite component or without an id, take no part.  Vectors of different
     lengths have no inner product, so each length is searched by itself.  Equal
     scores are ranked by ``vec_id``.  Every query block meets every vector block
     of its length in a task of its own, so memory stays the same however large
@@ -118,7 +119,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS)
     and ``score``.
     """
     checkpoint_dir(vectors.sparkSession)
-    good = "embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(embedding, x -> x <> 0)"
+    good = "vec_id is not null and embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(embedding, x -> x <> 0)"
     both = [t.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(good).withColumn("size", F.size("embedding"))
             for t in (vectors, queries)]
     square = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x)

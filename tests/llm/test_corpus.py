@@ -310,21 +310,21 @@ def test_licence_notices_need_their_words_in_order(spark):
 
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(10)
-    vectors = rng.standard_normal((900, 12)) * rng.uniform(0.5, 2, (900, 1))
+    vectors = rng.standard_normal((3000, 12)) * rng.uniform(0.5, 2, (3000, 1))
     vectors[100:130] = vectors[100]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
-    odd = [(1000, None), (1001, [0.0] * 12), (1002, [float("nan")] * 12), (1003, [None] * 12), (1004, [float("inf")] + [1.0] * 11)]
+    odd = [(4000, None), (4020, [0.0] * 12), (4040, [float("nan")] * 12), (4060, [None] * 12), (4080, [float("inf")] + [1.0] * 11), (None, [9.0] * 12)]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
-    vectors = np.array([r.embedding for r in table.where("vec_id < 1000").orderBy("vec_id").collect()])
+    vectors = np.array([r.embedding for r in table.where("vec_id < 4000").orderBy("vec_id").collect()])
     found = collections.defaultdict(list)
     for r in nearest_vectors.nearest_vectors(table, table.where("vec_id % 20 = 0"), 10).orderBy("query_id", "rank").collect():
         found[r.query_id].append(r.vec_id)
     recall = []
-    for q in range(0, 900, 20):
+    for q in range(0, 3000, 20):
         scores = (vectors * vectors[q]).sum(axis=1)
         scores[q] = -np.inf
-        recall.append(len(set(np.lexsort((np.arange(900), -scores))[:10]) & set(found[q])) / 10)
-    assert set(found) == set(range(0, 900, 20)) and np.mean(recall) >= 0.9
+        recall.append(len(set(np.lexsort((np.arange(3000), -scores))[:10]) & set(found[q])) / 10)
+    assert set(found) == set(range(0, 3000, 20)) and np.mean(recall) >= 0.9
     few = nearest_vectors.nearest_vectors(table.where("vec_id < 4"), table.where("vec_id = 0"), 10)
     assert few.count() == 3 and nearest_vectors.nearest_vectors(table.where("false"), table.where("false")).count() == 0
 
