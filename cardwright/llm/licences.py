@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardwright.session import stored
 from cardwright.sources.tables import read_table
 
 # Phrases that must stand in the text word for word.
@@ -32,18 +33,20 @@ BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Share of a notice's word pairs that merged diagonals must hold, and how far apart these may be.
 LEAST_SHARE = 0.7
 DRIFT = 2
+EVERY_DOCUMENT = 0  # stands for a word pair that every document holds once
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def _templates(spark: SparkSession) -> DataFrame:
-    """One row for each pair of neighbouring words of a template."""
+def _templates(spark: SparkSession, notices: dict[str, str]) -> DataFrame:
+    """One row for each pair of neighbouring words of a template, and one that every document matches once."""
     rows = [(number, label, exact, at, len(words) - 1, " ".join(words[at : at + 2]))
             for number, (text, label, exact) in enumerate(
-                [(t, x, True) for t, x in PHRASES.items()] + [(t, x, False) for t, x in NOTICES.items()])
+                [(t, x, True) for t, x in PHRASES.items()] + [(t, x, False) for t, x in notices.items()])
             for words in [text.split()] for at in range(len(words) - 1)]
     table = spark.createDataFrame(rows, "template int, label string, exact boolean, at int, pairs int, pair string")
     one, two = (F.split("pair", " ")[i] for i in (0, 1))
-    return table.withColumn("hash", F.xxhash64(one, two)).drop("pair")
+    every = spark.createDataFrame([(None, None, None, -1, 0, EVERY_DOCUMENT)], "template int, label string, exact boolean, at int, pairs int, hash bigint")
+    return table.withColumn("hash", F.xxhash64(one, two)).drop("pair").unionByName(every)
 
 
 def _in_order(positions: Column, pairs: Column) -> Column:
@@ -59,45 +62,54 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER), BETWEEN_WORDS), "")
 
 
-def licence_labels(documents: DataFrame) -> DataFrame:
+def licence_labels(documents: DataFrame, notices: dict[str, str] = NOTICES) -> DataFrame:
     """Per document: number of words, exact phrases (count, first and last place, labels), all labels and a score.
 
-    ``documents`` has ``doc_id`` (unique) and ``text``; null and empty texts
-    have no words.  ``score`` is the largest share of a template's word pairs
-    found together, 1 for an exact phrase and 0 for documents without a label.
+    ``documents`` has ``doc_id`` and ``text``; null and empty texts have no
+    words.  Every row gets a row in the result, also where ids are null or
+    repeated.  ``notices`` maps texts in lower case, words separated by spaces,
+    to labels; whole licences may be given.  ``score`` is the largest share of a
+    template's word pairs found together, 1 for an exact phrase and 0 for
+    documents without a label.
     """
     spark = documents.sparkSession
-    words = documents.select("doc_id", _words(F.col("text")).alias("words"))
-    pairs = words.select("doc_id", F.posexplode(
-        F.zip_with("words", F.slice("words", F.lit(2), F.greatest(F.size("words") - 1, F.lit(0))), lambda a, b: F.xxhash64(a, b))).alias("place", "hash"))
-    votes = pairs.join(F.broadcast(_templates(spark)), "hash").groupBy(
-        "doc_id", "template", "label", "exact", "pairs", (F.col("place") - F.col("at")).alias("diagonal")).agg(
-        F.count(F.lit(1)).alias("votes"), F.sum(F.expr("shiftleft(1L, at)")).alias("positions"))
-    along = Window.partitionBy("doc_id", "template").orderBy("diagonal")
-    band = Window.partitionBy("doc_id", "template", "band")
+    words = documents.select("doc_id", F.xxhash64("text").alias("version"), _words(F.col("text")).alias("words"))
+    hashes = F.zip_with("words", F.slice("words", F.lit(2), F.greatest(F.size("words") - 1, F.lit(0))), lambda a, b: F.xxhash64(a, b))
+    pairs = words.select("doc_id", "version", F.size("words").alias("n_words"), F.posexplode(
+        F.concat(F.array(F.lit(EVERY_DOCUMENT).cast("bigint")), hashes)).alias("place", "hash"))
+    # Template positions are kept as bits, 64 to a row.  Repeated rows set the same bits again.
+    votes = stored(pairs.join(F.broadcast(_templates(spark, notices)), "hash").groupBy(
+        "doc_id", "version", "template", "label", "exact", "pairs", (F.col("place") - 1 - F.col("at")).alias("diagonal"), F.expr("at div 64").alias("part")).agg(
+        F.count(F.lit(1)).alias("copies"), F.max("n_words").alias("n_words"), F.bit_or(F.expr("shiftleft(1L, pmod(at, 64))")).alias("positions")))
+    along = Window.partitionBy("doc_id", "version", "template").orderBy("diagonal")
+    band = Window.partitionBy("doc_id", "version", "template", "band")
     # Each pair that an added or dropped word breaks may move the rest by DRIFT.
     reach = lambda pairs: pairs - 1 + DRIFT * F.floor((1 - LEAST_SHARE) * pairs)
-    longest = max(len(t.split()) for t in NOTICES) * (1 + DRIFT)
+    longest = max((len(t.split()) for t in notices), default=0) * (1 + DRIFT)
     merged = (
         votes.where("not exact").withColumn("new", (F.col("diagonal") - F.lag("diagonal", 1, -(1 << 30)).over(along) > DRIFT).cast("int"))
-        .withColumn("band", F.sum("new").over(along)).withColumn("all", F.sum("votes").over(band)).where(F.col("all") >= LEAST_SHARE * F.col("pairs"))
-        .withColumn("at", F.expr("explode(filter(sequence(0, pairs - 1), i -> shiftright(positions, i) & 1 = 1))"))
+        .withColumn("band", F.sum("new").over(along)).withColumn("all", F.sum(F.bit_count("positions")).over(band))
+        .where(F.col("all") >= LEAST_SHARE * F.col("pairs"))
+        .withColumn("bit", F.expr("explode(filter(sequence(0, 63), i -> shiftright(positions, i) & 1 = 1))"))
+        .withColumn("at", F.expr("int(part * 64 + bit)"))
         .withColumn("place", F.col("diagonal") + F.col("at"))
-        .withColumn("near", F.collect_list(F.struct("place", "at")).over(band.orderBy("place").rangeBetween(0, longest)))
+        # Of several positions at one place, the last comes first, so that only one of them can count.
+        .withColumn("near", F.array_sort(F.collect_list(F.struct("place", (-F.col("at")).alias("back"))).over(band.orderBy("place").rangeBetween(0, longest))))
+        # A run that is long enough starts near the beginning of the notice.
+        .where(F.col("at") <= (1 - LEAST_SHARE) * F.col("pairs") + 1)
         .withColumn("near", F.filter("near", lambda x: x["place"] - F.col("place") <= reach(F.col("pairs"))))
-        .withColumn("found", _in_order(F.transform("near", lambda x: x["at"]), F.col("pairs"))).where(F.col("found") >= LEAST_SHARE * F.col("pairs"))
-        .select("doc_id", "label", F.lit(False).alias("exact"), F.lit(None).cast("int").alias("diagonal"), (F.col("found") / F.col("pairs")).alias("share"))
+        .withColumn("found", _in_order(F.transform("near", lambda x: -x["back"]), F.col("pairs"))).where(F.col("found") >= LEAST_SHARE * F.col("pairs"))
+        .select("doc_id", "version", "label", F.lit(False).alias("exact"), (F.col("found") / F.col("pairs")).alias("share"))
     )
-    exact = votes.where("exact and votes = pairs").select("doc_id", "label", "exact", "diagonal", F.lit(1.0).alias("share"))
+    exact = votes.where("exact and bit_count(positions) = pairs").select("doc_id", "version", "label", "exact", "diagonal", F.lit(1.0).alias("share"))
+    every = votes.where("template is null").select("doc_id", "version", "n_words", "copies")
     labels = lambda of: F.array_join(F.array_sort(F.collect_set(of)), ",")
-    found = exact.unionByName(merged).groupBy("doc_id").agg(
-        F.count("diagonal").alias("n_base"), F.min("diagonal").cast("bigint").alias("first_word"), F.max("diagonal").cast("bigint").alias("last_word"),
-        labels(F.when(F.col("exact"), F.col("label"))).alias("base_labels"), labels("label").alias("labels"), F.max("share").alias("score"))
-    counts = words.select("doc_id", F.size("words").cast("bigint").alias("n_words"))
-    return counts.join(found, "doc_id", "left").select(
-        "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).cast("bigint").alias("n_base"), "first_word", "last_word",
-        F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"),
-        F.coalesce("score", F.lit(0.0)).alias("score"))
+    return every.unionByName(exact, True).unionByName(merged, True).groupBy("doc_id", "version").agg(
+        F.max("n_words").cast("bigint").alias("n_words"), F.count("diagonal").alias("n_base"),
+        F.min("diagonal").cast("bigint").alias("first_word"), F.max("diagonal").cast("bigint").alias("last_word"),
+        labels(F.when(F.col("exact"), F.col("label"))).alias("base_labels"), labels("label").alias("labels"),
+        F.coalesce(F.max("share"), F.lit(0.0)).alias("score"), F.max("copies").cast("int").alias("copies")
+    ).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("version", "copies", "copy")
 
 
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -308,6 +308,30 @@ def test_licence_notices_need_their_words_in_order(spark):
     assert {r.doc_id: (r.labels, round(r.score, 6)) for r in got} == {i: (labels, round(score, 6)) for i, _, labels, score in rows}
 
 
+def test_whole_licence_with_changed_words(spark):
+    # A made-up licence of 200 words, many of them repeated.
+    licence = [f"w{n}" if i % 3 else "of" for i, n in enumerate(np.random.default_rng(4).integers(0, 60, 200))]
+    changed = [w for i, w in enumerate(licence) if i != 50]  # one word dropped, four changed, one added
+    for i in (20, 90, 130, 170):
+        changed[i] = "other"
+    changed.insert(110, "new")
+    texts = [licence, ["before"] * 70 + changed + ["after"] * 9, licence[:120], licence[100:] + licence[:100], licence[::-1]]
+    rows = [(i, " ".join(t).upper()) for i, t in enumerate(texts)]
+    got = licences.licence_labels(spark.createDataFrame(rows, "doc_id long, text string"), {" ".join(licence): "made-up"}).collect()
+    score = {r.doc_id: r.score for r in got if r.labels == "made-up"}
+    assert set(score) == {0, 1} and score[0] == 1 and 0.9 < score[1] < 1
+
+
+def test_licences_of_null_and_repeated_ids(spark):
+    text = "Licence: CC BY, all rights reserved"
+    rows = [(1, text), (1, text), (None, text), (None, "cc by"), (None, None), (2, "")]
+    got = licences.licence_labels(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    both = (6, 2, 1, 3, "cc-by,reserved")
+    assert sorted(map(str, ((r.doc_id, r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in got))) == sorted(map(str, [
+        (1, *both), (1, *both), (None, *both), (None, 2, 1, 0, 0, "cc-by"), (None, 0, 0, None, None, ""), (2, 0, 0, None, None, "")]))
+    assert licences.licence_labels(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(10)
     vectors = rng.standard_normal((3000, 12)) * rng.uniform(0.5, 2, (3000, 1))
