@@ -28,6 +28,9 @@ APPROVAL_SCHEMA = ("approval_id bigint, item_id string, status string, recommend
                    "approved_price decimal(10,2), condition_recommended string, condition_approved string, "
                    "approved_by string, decided_at timestamp, received_at timestamp")
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Every micro-batch opens and commits the state of all partitions, however few rows
+# it brings, so small files are taken together up to this size.
+MICRO_BATCH_BYTES = 1 << 30
 
 
 def _prepare(spark: SparkSession) -> None:
@@ -41,11 +44,11 @@ def table_stream(spark: SparkSession, folder: str, table: str, schema: str,
     """A table in ``folder`` read as a stream of new files.
 
     The table may be one file, several files, or a folder of part files, as
-    long as their or its name is ``<table>*.parquet``.
+    long as their or its name is ``<table>*.parquet``.  A micro-batch takes
+    ``MICRO_BATCH_BYTES`` of files, or ``max_files_per_trigger`` files if given.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", MICRO_BATCH_BYTES)
+    reader = spark.readStream.schema(schema).option(*limit)
     return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
@@ -171,7 +174,7 @@ def approval_state(spark: SparkSession, inventory: DataFrame, out_root: str) ->
 def stream_approval_state(spark: SparkSession, data_dir: str) -> DataFrame:
     _prepare(spark)
     root = _scratch(spark, "stream-approvals")
-    query = start_approval_state(table_stream(spark, data_dir, "price_approvals", APPROVAL_SCHEMA, 1),
+    query = start_approval_state(table_stream(spark, data_dir, "price_approvals", APPROVAL_SCHEMA),
                                  f"{root}/state", f"{root}/checkpoint")
     query.awaitTermination()
     return approval_state(spark, read_table(spark, data_dir, "card_inventory"), f"{root}/state")

@@ -1,9 +1,12 @@
 import os
 import uuid
 
+import pytest
+
 from cardwright.operators import listings as LI
 from cardwright.sources import batches as B
 from cardwright.sources.tables import read_table
+from cardwright.streaming import changelog
 from cardwright.streaming import jobs as SJ
 
 
@@ -42,7 +45,6 @@ def test_stream_monitor_and_approvals(spark, scratch_dir):
     root = os.path.join(scratch_dir, "mon")
     SJ.start_delivery_monitor(SJ.table_stream(spark, src, "raw_records", SJ.RAW_SCHEMA, 1), root + "/c",
                               root + "/ck").awaitTermination()
-    from cardwright.streaming import changelog
     got = _rows(changelog.current(spark, root + "/c", ["file_name", "hour_start"]), "file_name", "hour_start")
     raw = read_table(spark, data_dir, "raw_records")
     want = _rows(SJ.delivery_counts(raw), "file_name", "hour_start")
@@ -57,3 +59,19 @@ def test_stream_monitor_and_approvals(spark, scratch_dir):
     got = _rows(SJ.approval_state(spark, inv, root2 + "/s"), "item_id")
     want = _rows(LI.apply_price_approvals(inv, read_table(spark, data_dir, "price_approvals")), "item_id")
     assert got == want
+
+
+@pytest.mark.parametrize("job, table, order", [
+    ("stream_approval_state", "price_approvals", "received_at"),
+])
+def test_small_files_share_a_micro_batch(spark, scratch_dir, monkeypatch, job, table, order):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    src = _split(spark, data_dir, table, os.path.join(scratch_dir, "src"), 4, order)
+    read_table(spark, data_dir, "card_inventory").write.parquet(os.path.join(src, "card_inventory.parquet"))
+    written, write = [], changelog.write_batch
+    monkeypatch.setattr(changelog, "write_batch", lambda batch, n, root: (written.append(n), write(batch, n, root)))
+    together = sorted(map(repr, getattr(SJ, job)(spark, src).collect()))
+    assert written == [0]
+    monkeypatch.setattr(SJ, "MICRO_BATCH_BYTES", 1)  # a micro-batch stays within this size, but takes one file at least
+    assert sorted(map(repr, getattr(SJ, job)(spark, src).collect())) == together
+    assert written == [0, 0, 1, 2, 3]
