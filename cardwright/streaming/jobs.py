@@ -135,7 +135,7 @@ def start_delivery_monitor(rows: DataFrame, out_root: str, checkpoint: str,
 def stream_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     _prepare(spark)
     root = _scratch(spark, "stream-monitor")
-    query = start_delivery_monitor(table_stream(spark, data_dir, "raw_records", RAW_SCHEMA, 1), f"{root}/counts",
+    query = start_delivery_monitor(table_stream(spark, data_dir, "raw_records", RAW_SCHEMA), f"{root}/counts",
                                    f"{root}/checkpoint")
     query.awaitTermination()
     return changelog.current(spark, f"{root}/counts", ["file_name", "hour_start"])
