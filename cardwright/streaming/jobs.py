@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardwright.functions import json as J
 from cardwright.operators import listings
 from cardwright.session import checkpoint_dir, configure
-from cardwright.sources.batches import INGEST_COLUMNS, batch_name, body_status, generation, parse_single
+from cardwright.sources.batches import INGEST_COLUMNS, body_status, described, parse_single
 from cardwright.sources.tables import read_table
 from cardwright.streaming import changelog
 
@@ -67,13 +67,8 @@ def latest_positions(rows: DataFrame) -> DataFrame:
 
 
 def _ingest_rows(batch: DataFrame) -> DataFrame:
-    df = batch.select("file_name", "record_no", "best.delivered_at", "best.body")
-    doc = parse_single(F.col("body"))
-    status = body_status(F.col("body"), doc)
-    return df.select(
-        "file_name", batch_name(F.col("file_name")).alias("batch_name"), "record_no", "delivered_at",
-        status.alias("status"), F.when(status == "ok", generation(doc)).alias("generation"), "body",
-    )
+    latest = batch.select("file_name", "record_no", "best.delivered_at", "best.body")
+    return described(latest).select(*INGEST_COLUMNS)
 
 
 def start_ingest(rows: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -104,7 +99,7 @@ def stream_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest stream over the delivered rows until caught up; return its records table."""
     _prepare(spark)
     root = _scratch(spark, "stream-ingest")
-    query = start_ingest(table_stream(spark, data_dir, "raw_records", RAW_SCHEMA, 1), f"{root}/records",
+    query = start_ingest(table_stream(spark, data_dir, "raw_records", RAW_SCHEMA), f"{root}/records",
                          f"{root}/checkpoint")
     query.awaitTermination()
     return ingested(spark, f"{root}/records")

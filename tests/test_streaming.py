@@ -64,6 +64,7 @@ def test_stream_monitor_and_approvals(spark, scratch_dir):
 @pytest.mark.parametrize("job, table, order", [
     ("stream_approval_state", "price_approvals", "received_at"),
     ("stream_delivery_monitor", "raw_records", "delivered_at"),
+    ("stream_batch_ingest", "raw_records", "delivered_at"),
 ])
 def test_small_files_share_a_micro_batch(spark, scratch_dir, monkeypatch, job, table, order):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
