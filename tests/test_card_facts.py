@@ -122,3 +122,10 @@ def test_items_that_break_a_rule(spark):
     holding = card_facts.rules_that_hold(facts)
     assert holding == {(("team",), "sport"): 40}
     assert [tuple(r) for r in card_facts.broken_rules(facts, list(holding)).collect()] == [(0, "I06", "golf", "sport 0")]
+
+
+def test_facts_in_one_file_are_counted_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(card_facts, "ITEMS_PER_TASK", 10)
+    facts = spark.range(95).coalesce(1)
+    held = card_facts._in_small_tasks(facts, 95).groupBy(F.spark_partition_id()).count().collect()
+    assert len(held) == 10 and max(r["count"] for r in held) <= 20
