@@ -32,7 +32,7 @@ BLOCK_IDS = 1 << 21
 # Ids and rule symbols together fit 16 bits; a pair must occur this often in a block to earn a rule.
 SYMBOLS = 1 << 16
 LEAST_PAIRS = 32
-CACHED_PIECES = 1 << 20
+CACHED_PIECES = 1 << 22
 
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = True
@@ -73,7 +73,10 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.slots: dict[int, int] = {}
+        self.known = np.empty(0, U)  # hashes of pieces, ascending
+        self.slots = np.empty(0, np.int64)  # and their places in ``ends``
+        self.hashes = np.empty(0, U)  # hashes in the order of ``ends``
+        self.likely = np.zeros(1 << 22, np.int32)  # by the first bits of a hash: the place of the first such piece
         self.ends = np.zeros(1, np.int64)
         self.ids = np.empty(0, np.int32)
 
@@ -92,7 +95,8 @@ class Encoder:
         """Ids of each piece."""
         merges, words = self.tokenizer.model.tokenize, [p.removeprefix(" ").isalpha() for p in pieces]
         others = iter(self.tokenizer.encode_batch_fast([p for p, word in zip(pieces, words) if not word], add_special_tokens=False))
-        return [[t.id for t in merges(p.encode().decode("latin-1").translate(_WRITTEN))] if word else next(others).ids for p, word in zip(pieces, words)]
+        written = (p.replace(" ", _WRITTEN[32]) if p.isascii() else p.encode().decode("latin-1").translate(_WRITTEN) for p, word in zip(pieces, words) if word)
+        return [[t.id for t in merges(next(written))] if word else next(others).ids for word in words]
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts back to back, number of ids of each text)."""
@@ -110,19 +114,26 @@ class Encoder:
         cut[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))
-        keys, first, piece = np.unique(span_hashes(byte_sums(data), starts, ends), return_index=True, return_inverse=True)
-        if len(self.slots) + len(keys) > CACHED_PIECES:
+        hashes = span_hashes(byte_sums(data), starts, ends)
+        if len(self.known) + len(hashes) > CACHED_PIECES:
             self._forget()
-        slots = np.array([self.slots.get(k, -1) for k in keys.tolist()], np.int64)
-        new = np.flatnonzero(slots < 0)
+        slot = self.likely[hashes >> U(42)].astype(np.int64)
+        missed = np.flatnonzero(self.hashes[slot] != hashes) if len(self.hashes) else np.arange(len(hashes))
+        keys, first, piece = np.unique(hashes[missed], return_index=True, return_inverse=True)
+        at = np.searchsorted(self.known, keys)
+        new = np.flatnonzero(np.searchsorted(self.known, keys, side="right") == at)
         if len(new):
-            texts = [raw[a:b].decode("utf-8") for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
-            found = self._piece_ids(texts)
-            slots[new] = np.arange(len(new)) + len(self.ends) - 1
-            self.slots.update(zip(keys[new].tolist(), slots[new].tolist()))
+            shown = missed[first[new]]
+            found = self._piece_ids([raw[a:b].decode("utf-8") for a, b in zip(starts[shown].tolist(), ends[shown].tolist())])
+            added = np.arange(len(new)) + len(self.hashes)
+            self.known = np.insert(self.known, at[new], keys[new])
+            self.slots = np.insert(self.slots, at[new], added)
+            self.hashes = np.append(self.hashes, keys[new])
+            free = self.likely[keys[new] >> U(42)] == 0
+            self.likely[keys[new][free] >> U(42)] = added[free]
             self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(x) for x in found]))
             self.ids = np.append(self.ids, np.array([i for x in found for i in x], np.int32))
-        slot = slots[piece]
+        slot[missed] = self.slots[np.searchsorted(self.known, keys)][piece]
         sizes = self.ends[slot + 1] - self.ends[slot]
         done = np.cumsum(sizes)
         ids = self.ids[np.arange(done[-1]) + np.repeat(self.ends[slot] - done + sizes, sizes)]
@@ -156,41 +167,45 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     more frequent one overlaps it.  The rule of symbol ``base + i`` is row i,
     where ``base`` is one more than the largest id.
     """
-    x, ends = ids.astype(np.int64), ends.copy()
+    x, ends = ids.astype(np.uint32), ends.copy()
     base = top = int(x.max(initial=0)) + 1
     rules = []
     while top < SYMBOLS and len(x) > 1:
-        pair = x[:-1] << 32 | x[1:]
-        whole = np.ones(len(pair), bool)
-        whole[ends[(ends > 0) & (ends < len(x))] - 1] = False
-        bucket = ((pair.view(U) * U(0x9E3779B97F4A7C15)) >> U(44)).astype(np.int32)
-        often = np.flatnonzero(whole & (np.bincount(bucket, minlength=1 << 20)[bucket] >= LEAST_PAIRS))
-        ordered = np.sort(pair[often])
-        first = np.flatnonzero(np.diff(ordered, prepend=-1))
+        pair = x[:-1] << 16 | x[1:]
+        bucket = (pair * np.uint32(0x9E3779B1)) >> 12
+        frequent = (np.bincount(bucket, minlength=1 << 20) >= LEAST_PAIRS)[bucket]
+        frequent[ends[(ends > 0) & (ends < len(x))] - 1] = False
+        often = np.flatnonzero(frequent)
+        pair, bucket = pair[often], bucket[often]
+        ordered = np.sort(pair)
+        first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
         counts = np.diff(first, append=len(ordered))
         keep = counts >= LEAST_PAIRS
         found, counts = ordered[first[keep]], counts[keep]
         if not len(found):
             break
-        order = np.argsort(-counts, kind="stable")[: max(1, min(SYMBOLS - top, 1 + len(found) // 4))]
-        chosen = np.sort(order)
-        rank_of = np.empty(len(found), np.int64)
-        rank_of[order] = np.arange(len(order))
-        keys = found[chosen]
-        slot = np.minimum(np.searchsorted(keys, pair[often]), len(keys) - 1)
-        match = keys[slot] == pair[often]
+        chosen = found[np.argsort(-counts, kind="stable")[: max(1, min(SYMBOLS - top, 1 + len(found) // 4))]]
+        # Of chosen pairs in one bucket the most frequent is replaced now, the others in a later pass.
+        _, best = np.unique((chosen * np.uint32(0x9E3779B1)) >> 12, return_index=True)
+        chosen = chosen[np.sort(best)]
+        rank_of = np.full(1 << 20, len(chosen), np.int32)
+        rank_of[(chosen * np.uint32(0x9E3779B1)) >> 12] = np.arange(len(chosen))
+        found_rank = rank_of[bucket]
+        match = np.append(chosen, np.uint32(0))[found_rank] == pair
+        match &= found_rank < len(chosen)
         at = often[match]
-        rank = np.full(len(x) + 1, SYMBOLS, np.int64)
-        rank[at + 1] = rank_of[chosen][slot[match]]
-        at = at[(rank[at + 1] < rank[at]) & (rank[at + 1] <= np.append(rank, SYMBOLS)[at + 2])]
+        rank = np.full(len(x) + 1, SYMBOLS, np.int32)
+        rank[at + 1] = found_rank[match]
+        here = rank[at + 1]
+        stays = (here < rank[at]) & (here <= rank[np.minimum(at + 2, len(x))])
+        at, here = at[stays], here[stays]
         if len(at) * 100 < len(x):
             break
-        rules.append(np.stack([found[order] >> 32, found[order] & 0xFFFFFFFF], axis=1))
-        x[at] = top + rank[at + 1]
-        stay = np.ones(len(x), bool)
-        stay[at + 1] = False
-        ends = np.append(0, np.cumsum(stay))[ends]
-        x, top = x[stay], top + len(order)
+        rules.append(np.stack([chosen >> 16, chosen & 0xFFFF], axis=1).astype(np.int64))
+        x[at] = top + here
+        x = np.delete(x, at + 1)
+        ends -= np.searchsorted(at + 1, ends)
+        top += len(chosen)
     table = np.concatenate(rules) if rules else np.empty((0, 2), np.int64)
     assert top == base + len(table)
     return x, table, ends

@@ -196,6 +196,18 @@ def test_texts_cut_at_odd_places_keep_their_ids():
     assert sizes.tolist() == [len(x) for x in want] and ids.tolist() == [i for x in want for i in x]
 
 
+def test_pieces_are_tokenized_once(monkeypatch):
+    encoder, asked = token_ids.Encoder(TOKENIZER), []
+    tokenize = encoder._piece_ids
+    monkeypatch.setattr(encoder, "_piece_ids", lambda pieces: asked.extend(pieces) or tokenize(pieces))
+    text = np.frombuffer(b"one two three two one\n1 2 1 one", np.uint8)
+    first = encoder.encode(text, np.array([0, 13, len(text)]))
+    again = encoder.encode(text, np.array([0, 13, len(text)]))
+    assert len(asked) == len(set(asked)) and [x.tolist() for x in first] == [x.tolist() for x in again]
+    monkeypatch.setattr(token_ids, "CACHED_PIECES", 1)  # everything is forgotten before each block
+    assert [x.tolist() for x in encoder.encode(text, np.array([0, 13, len(text)]))] == [x.tolist() for x in first]
+
+
 def test_grammar_round_trip():
     ids = np.tile(np.random.default_rng(5).integers(0, 50, 700), 60).astype(np.int32)
     ends = np.array([0, 0, 700, 701, len(ids)])
