@@ -1,5 +1,7 @@
+import datetime
 import os
 import uuid
+from decimal import Decimal
 
 import pytest
 
@@ -61,19 +63,23 @@ def test_stream_monitor_and_approvals(spark, scratch_dir):
     assert got == want
 
 
-@pytest.mark.parametrize("job, table, order", [
-    ("stream_approval_state", "price_approvals", "received_at"),
-    ("stream_delivery_monitor", "raw_records", "delivered_at"),
-    ("stream_batch_ingest", "raw_records", "delivered_at"),
+@pytest.mark.parametrize("job, table", [
+    ("stream_approval_state", "price_approvals"), ("stream_delivery_monitor", "raw_records"), ("stream_batch_ingest", "raw_records"),
 ])
-def test_small_files_share_a_micro_batch(spark, scratch_dir, monkeypatch, job, table, order):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    src = _split(spark, data_dir, table, os.path.join(scratch_dir, "src"), 4, order)
-    read_table(spark, data_dir, "card_inventory").write.parquet(os.path.join(src, "card_inventory.parquet"))
+def test_small_files_share_a_micro_batch(spark, scratch_dir, monkeypatch, job, table):
+    """Made-up decisions and deliveries in four files; later files hold older rows."""
+    day = [datetime.datetime(2025, 1, 9 - i) for i in range(4)]
+    for i in range(4):
+        rows, schema = {
+            "price_approvals": ([(i, f"I{i % 2}", "approved", None, Decimal(i + 1), None, None, "a", day[i], day[0])], SJ.APPROVAL_SCHEMA),
+            "raw_records": ([("batch0001.json", i % 2, day[i], day[i], f'{{"item_id": "I{i}"}}')], SJ.RAW_SCHEMA),
+        }[table]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch_dir}/{table}-{i}.parquet")
+    spark.createDataFrame([("I0",), ("I1",)], "item_id string").write.parquet(f"{scratch_dir}/card_inventory.parquet")
     written, write = [], changelog.write_batch
     monkeypatch.setattr(changelog, "write_batch", lambda batch, n, root: (written.append(n), write(batch, n, root)))
-    together = sorted(map(repr, getattr(SJ, job)(spark, src).collect()))
+    together = sorted(map(repr, getattr(SJ, job)(spark, scratch_dir).collect()))
     assert written == [0]
     monkeypatch.setattr(SJ, "MICRO_BATCH_BYTES", 1)  # a micro-batch stays within this size, but takes one file at least
-    assert sorted(map(repr, getattr(SJ, job)(spark, src).collect())) == together
+    assert sorted(map(repr, getattr(SJ, job)(spark, scratch_dir).collect())) == together
     assert written == [0, 0, 1, 2, 3]
