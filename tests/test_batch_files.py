@@ -60,3 +60,19 @@ def test_elements_and_faults_of_files(spark, many_records, scratch_dir):
     found = sorted(((r["file_name"], r["record_no"], r["status"], r["body"] and json.dumps(json.loads(r["body"]), sort_keys=True)) for r in got), key=str)
     want = sorted((row for name, text in files.items() for row in expected(name, text)), key=str)
     assert found == want
+
+
+def test_text_is_put_together_to_whole_elements_at_once(spark, scratch_dir, monkeypatch):
+    """Made-up records with many commas inside each, in blocks of 100 commas."""
+    monkeypatch.setattr(batch_files, "COMMAS_IN_BLOCK", 100)
+    records = [{"id": i, "name": f"card {i}", "sizes": [1, 2, {"a": [i, i], "b": None}], "subjects": [{"k": 1, "l": 2}] * 5} for i in range(200)]
+    root = os.path.join(scratch_dir, "delivered")
+    os.makedirs(root)
+    with open(os.path.join(root, "batch0001.json"), "w", encoding="utf-8") as out:
+        json.dump(records, out)
+    pieces = batch_files._pieces(spark, root)
+    blocks = pieces.select("block").distinct().count()
+    assert blocks > 20
+    assert pieces.count() <= len(records) + 6 * blocks  # there are 17 commas a record
+    got = batch_files.read_batch_files(spark, root).orderBy("record_no").collect()
+    assert [(r["record_no"], json.loads(r["body"])) for r in got] == [(i + 1, r) for i, r in enumerate(records)]
