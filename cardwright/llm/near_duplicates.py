op1_near_duplicates: move each text between machines once, and only likely copies after that

Symptom: Finding near-duplicates wrote five times its input as shuffle data and read almost nine times as much.
Evidence: Three joins, one of them run twice, each dealt out the text of every document by id, although about one document in nine shares a signature band with another and can be compared at all. On 0.1 GB these texts were 339 of 455 MB written in a profile.
Fix: Texts and sketches of documents that share a band are picked out once and stored; later joins read only these, and only those that stand in a pair. Confirmed pairs are stored instead of being computed twice. The ids that pick the texts are joined by shuffle, as they grow with the table.
Effect: at 0.6 GB of input CPU 833 -> 803 s, shuffle 3.36 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 1.97 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5240 -> 5002 s, shuffle 41.75 -> 21.50 GB, spill 2.22 -> 2.59 GB, read 35.61 -> 19.53 GB, longest task 67 -> 66 s, peak JVM execution memory of a task 873 -> 873 MB; with hot keys, at 0.6 GB of input CPU 1421 -> 986 s, shuffle 1.37 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.72 GB, longest task 55 -> 53 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -158,7 +158,9 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _similar(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """Pairs (a, b) of documents whose multiset overlap is at least 0.8."""
-    texts = documents.select("doc_id", "text")
+    pairs = stored(pairs)
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    texts = documents.select("doc_id", "text").join(paired, "doc_id", "left_semi")
     return (
         pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
         .select("a", "b", "text_a", "text_b").mapInArrow(_overlaps, "a bigint, b bigint")
@@ -236,21 +238,24 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     entries = kept.select("doc_id", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     entries = stored(entries.join(shared, "band"))
+    # Only these documents are ever compared.  Their ids grow with the table, so they aren't broadcast.
+    in_bands = entries.select("doc_id").distinct().hint("shuffle_hash")
+    comparable = stored(documents.join(in_bands, "doc_id", "left_semi"))
+    sketches = stored(described.select("doc_id", "size", "sketch").join(in_bands, "doc_id", "left_semi"))
     central = entries.groupBy("doc_id").agg(F.sum("members").alias("reach"))
     hubs = entries.join(central, "doc_id").groupBy("band").agg(
         F.max(F.struct("reach", (-F.col("doc_id")).alias("id"))).alias("hub")).select("band", (-F.col("hub.id")).alias("a"))
     spokes = entries.join(hubs, "band").where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct()
-    sketches = kept.select("doc_id", "size", "sketch")
     spokes = spokes.join(sketches.alias("x"), F.col("a") == F.col("x.doc_id")).join(
         sketches.alias("y"), F.col("b") == F.col("y.doc_id")).where(_plausible("x", "y")).select("a", "b")
-    links = stored(_similar(spokes, documents))
+    links = stored(_similar(spokes, comparable))
 
     classes = stored(connected_components(links, "a", "b"))
     members = entries.join(classes, F.col("doc_id") == F.col("id"), "left").select(
         "band", "doc_id", F.coalesce("component", "doc_id").alias("class"))
     open_bands = members.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     undecided = members.join(open_bands.select("band"), "band", "left_semi").select("doc_id", "class").distinct()
-    more = _similar(_across_classes(stored(undecided.join(sketches, "doc_id")), documents), documents)
+    more = stored(_similar(_across_classes(stored(undecided.join(sketches, "doc_id")), comparable), comparable))
 
     classes = connected_components(links.unionByName(more), "a", "b")
     found = stored(described.join(folded, same, "left").join(classes, F.col("representative") == F.col("id"), "left").select(

@@ -78,6 +78,19 @@ def test_near_duplicates_match_all_pairs(documents, texts, empty):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
+def test_only_texts_with_a_likely_copy_are_compared(spark, monkeypatch):
+    """Made-up texts: one has an edited copy that comes twice; others lack an id, a text or a copy."""
+    alone = made_up(30, seed=5)
+    rows = [(i, text) for i, text in enumerate(alone)] + [(40, alone[0] + " end"), (40, alone[0] + " end"), (41, None), (42, ""), (None, alone[1] + " end")]
+    compared = []
+    similar = near_duplicates._similar
+    monkeypatch.setattr(near_duplicates, "_similar", lambda pairs, texts: compared.append(texts) or similar(pairs, texts))
+    classes = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    found = {(r["doc_id"], r["class_id"]) for r in classes.collect()}
+    assert found == {(i, i) for i in (*range(30), 41, 42)} | {(40, 0)}
+    assert all({r["doc_id"] for r in texts.collect()} <= {0, 1, 40} for texts in compared)
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(3)
     keys = np.sort(rng.choice(1 << 50, 300, replace=False)).astype(np.uint64)
